@@ -24,9 +24,10 @@ def tokenize(line: Column | str) -> Column:
     and punctuation stay inside tokens.
     """
     line = _col(line)
-    return F.when(line == F.lit(""), F.array(F.lit(""))).otherwise(
-        F.split(F.rtrim(line), " ", -1)
-    )
+    kept = F.rtrim(line)
+    return F.when(line == F.lit(""), F.array(F.lit(""))).when(
+        kept == F.lit(""), F.array().cast("array<string>")
+    ).otherwise(F.split(kept, " ", -1))
 
 
 def trim_control(s: Column | str) -> Column:
