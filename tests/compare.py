@@ -85,3 +85,14 @@ def close(x, y) -> bool:
             return x is y
         return math.isclose(float(x), float(y), rel_tol=1e-9)
     return x == y
+
+
+def assert_same_in_duckdb(df: DataFrame, con, sql: str, scratch: str) -> None:
+    """Compare a large flat result inside DuckDB: both multiset differences empty."""
+    path = f"{scratch}/actual"
+    df.write.mode("overwrite").parquet(path)
+    con.execute(f"CREATE OR REPLACE VIEW actual AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE VIEW expected AS {sql}")
+    extra = con.sql("SELECT count(*) FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected)").fetchall()[0][0]
+    missing = con.sql("SELECT count(*) FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM actual)").fetchall()[0][0]
+    assert (extra, missing) == (0, 0), f"{extra} unexpected rows, {missing} missing rows"

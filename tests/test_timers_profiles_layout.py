@@ -11,7 +11,7 @@ from clickflow.operators.profile import ProfileTable
 from clickflow.plans import layout as LY
 from clickflow.plans import profiles as PR
 from clickflow.plans import timers as T
-from tests.compare import assert_same, duck, duck_rows, spark_rows
+from tests.compare import assert_same, assert_same_in_duckdb, duck, duck_rows, spark_rows
 
 CASES = [
     (T.delayed_followup, T.DELAYED_FOLLOWUP_SQL),
@@ -25,8 +25,8 @@ def test_matches_sql(spark, table_dir, job, sql):
     assert_same(spark_rows(job(spark, table_dir)), duck_rows(duck(table_dir), sql))
 
 
-def test_periodic_user_pv_matches_sql(spark, small_dir):
-    assert_same(spark_rows(T.periodic_user_pv(spark, small_dir)), duck_rows(duck(small_dir), T.PERIODIC_USER_PV_SQL))
+def test_periodic_user_pv_matches_sql(spark, small_dir, tmp_path):
+    assert_same_in_duckdb(T.periodic_user_pv(spark, small_dir), duck(small_dir), T.PERIODIC_USER_PV_SQL, str(tmp_path))
 
 
 def test_periodic_user_pv_small_example(spark):
