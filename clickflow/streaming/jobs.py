@@ -16,6 +16,8 @@ long-running query with that micro-batch interval instead.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from clickflow.streaming.runner import (
     read_batches,
     read_latest_batch,
     use_rocksdb_state,
+    wait_caught_up,
     write_batch,
 )
 
@@ -63,6 +66,31 @@ def _finish(writer, out: str, trigger_s: int | None):
     return None
 
 
+def _run_processing_time(writer, out: str, trigger_s: int | None, linger_s: float | None = 0):
+    """Run a query whose state lives in processing time.
+
+    Such a query keeps scheduling batches for its timers and TTLs, so it is
+    not drained: it runs on a processing-time trigger, and unless
+    ``linger_s`` is None it is stopped once the available input is processed
+    and ``linger_s`` more seconds have passed (letting due timers fire).
+    """
+    query = (
+        writer.option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(processingTime=f"{trigger_s or 1} seconds")
+        .start()
+    )
+    if linger_s is None:
+        return query
+    try:
+        wait_caught_up(query)
+        if linger_s:
+            time.sleep(linger_s)
+            wait_caught_up(query)
+    finally:
+        query.stop()
+    return None
+
+
 # --------------------------------------------------------------------------- per-row keyed state
 
 
@@ -489,3 +517,140 @@ def stream_window_join(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "stream_window_join")
     run_window_join(spark, folder, out)
     return spark.read.parquet(f"{out}/table")
+
+
+# --------------------------------------------------------------------------- timers and TTL
+
+
+def run_delayed_followup(spark, source, out, delay_ms=5000, max_files=None, trigger_s=1, run_s=None):
+    """Arrival notices with one follow-up per user ``delay_ms`` of wall-clock
+    processing time later (processing-time timers).
+
+    Timers only fire while the query runs, so it runs with a processing-time
+    trigger; ``run_s`` stops it after that many seconds (None: keep running).
+    """
+    use_rocksdb_state(spark)
+    views = _views(spark, source, max_files).select("seq", "user_name")
+    notices = views.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=P.DelayedFollowup(delay_ms),
+        outputStructType="kind string, user_name string, at_ms bigint, arrivals bigint",
+        outputMode="Append",
+        timeMode="ProcessingTime",
+    )
+    writer = notices.writeStream.format("parquet").option("path", f"{out}/table")
+    return _run_processing_time(writer, out, trigger_s, linger_s=run_s)
+
+
+def stream_delayed_followup(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_delayed_followup")
+    run_delayed_followup(spark, folder, out, run_s=8)
+    return spark.read.parquet(f"{out}/table").select("kind", "user_name", "at_ms", "arrivals")
+
+
+def run_previous_event_ttl(spark, source, out, ttl_ms=3_600_000, max_files=None, trigger_s=None):
+    """Previous-click lookup per user whose state expires after ``ttl_ms`` of
+    processing time without access."""
+    use_rocksdb_state(spark)
+    views = _views(spark, source, max_files).select("seq", "user_name", "url", "ts_ms", "recv_ms")
+    paired = views.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=P.PreviousEventTTL(ttl_ms),
+        outputStructType="seq bigint, user_name string, prev_seq bigint, prev_url string, prev_ts_ms bigint",
+        outputMode="Append",
+        timeMode="ProcessingTime",
+    )
+    writer = paired.writeStream.format("parquet").option("path", f"{out}/table")
+    return _run_processing_time(writer, out, trigger_s)
+
+
+def stream_previous_event_ttl(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_previous_event_ttl")
+    run_previous_event_ttl(spark, folder, out)
+    return spark.read.parquet(f"{out}/table").select("seq", "user_name", "prev_seq", "prev_url", "prev_ts_ms")
+
+
+def run_periodic_user_pv(spark, source, out, period_ms=10_000, delay="0 seconds", max_files=None, trigger_s=None):
+    """Per-user cumulative page views on event-time timers every ``period_ms``.
+
+    Clicks behind the watermark are dropped by Spark before the processor
+    sees them; ``delay`` sets how much disorder is tolerated.
+    """
+    use_rocksdb_state(spark)
+    views = (
+        _views(spark, source, max_files)
+        .select("seq", "user_name", "ts_ms", "recv_ms", event_ts("ts_ms").alias("event_ts"))
+        .withWatermark("event_ts", delay)
+    )
+    ticks = views.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=P.PeriodicPageViews(period_ms),
+        outputStructType="user_name string, tick_ms bigint, pv bigint",
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+    writer = ticks.writeStream.format("parquet").option("path", f"{out}/table")
+    return _finish(writer, out, trigger_s)
+
+
+def stream_periodic_user_pv(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_periodic_user_pv")
+    run_periodic_user_pv(spark, folder, out)
+    return spark.read.parquet(f"{out}/table").select("user_name", "tick_ms", "pv")
+
+
+# --------------------------------------------------------------------------- combined watermark
+
+
+def run_union_watermark(spark, source, out, max_files=None, trigger_s=None):
+    """Per click of two merged feeds, the combined zero-disorder watermark.
+
+    Both feeds are read as separate streams and merged. Each micro-batch is
+    scanned in arrival order with the skew-safe prefix scan, seeded with the
+    largest event time each feed had before the batch; the new per-feed
+    maxima are stored per batch id, so a replayed batch recomputes the same
+    rows.
+    """
+    from clickflow.operators import prefix
+    from clickflow.operators.running import global_
+
+    views = _views(spark, source, max_files).select("seq", "stream", "ts_ms", "recv_ms")
+    edge_a = views.where(F.col("stream") == "edge-a")
+    edge_b = views.where(F.col("stream") == "edge-b")
+    merged = edge_a.unionByName(edge_b)
+    seen_table = f"{out}/seen"
+    lowest = -(2**63)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        seen = read_latest_batch(spark, seen_table, before=batch_id)
+        seeds = []
+        if seen is not None:
+            row = seen.first()
+            for i, (name, value) in enumerate((("edge-a", row.a), ("edge-b", row.b))):
+                if value is not None:
+                    seeds.append((lowest + i, name, int(value), lowest))
+        seed_df = spark.createDataFrame(seeds, "seq bigint, stream string, ts_ms bigint, recv_ms bigint")
+        rows = batch.unionByName(seed_df).withColumn("_seed", F.col("recv_ms") == F.lit(lowest))
+        scanned = global_(
+            rows,
+            [
+                prefix.running_max("_a", F.when(F.col("stream") == "edge-a", F.col("ts_ms")), inclusive=False),
+                prefix.running_max("_b", F.when(F.col("stream") == "edge-b", F.col("ts_ms")), inclusive=False),
+            ],
+        )
+        both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
+        out_rows = scanned.where(~F.col("_seed")).select(
+            "seq", "stream", "ts_ms", F.when(both, F.least("_a", "_b") - F.lit(1)).alias("union_wm_ms")
+        )
+        write_batch(out_rows, f"{out}/table", batch_id)
+        totals = rows.agg(
+            F.max(F.when(F.col("stream") == "edge-a", F.col("ts_ms"))).alias("a"),
+            F.max(F.when(F.col("stream") == "edge-b", F.col("ts_ms"))).alias("b"),
+        )
+        write_batch(totals, seen_table, batch_id)
+
+    writer = merged.writeStream.foreachBatch(report)
+    return _finish(writer, out, trigger_s)
+
+
+def stream_union_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_union_watermark")
+    run_union_watermark(spark, folder, out)
+    return read_batches(spark, f"{out}/table", "seq bigint, stream string, ts_ms bigint, union_wm_ms bigint")

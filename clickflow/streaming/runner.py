@@ -13,6 +13,8 @@ at-least-once ``foreachBatch`` idempotent.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -40,6 +42,28 @@ def drain(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
         query.stop()
 
 
+def wait_caught_up(query, timeout_s: int = DEFAULT_TIMEOUT_S, poll_s: float = 0.5) -> None:
+    """Wait until ``query`` has committed every offset its sources offered.
+
+    Unlike ``processAllAvailable`` this also returns for queries that keep
+    running empty batches (state cleanup, timers): it compares each source's
+    end offset with its latest offset in the progress reports (an empty
+    batch reports no latest offset).
+    """
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        error = query.exception()
+        if error is not None:
+            raise error
+        progress = query.lastProgress
+        if progress and not query.status["isDataAvailable"]:
+            sources = progress.get("sources") or []
+            if sources and all(s.get("latestOffset") in (None, "null", "None", s.get("endOffset")) for s in sources):
+                return
+        time.sleep(poll_s)
+    raise TimeoutError(f"streaming query {query.id} did not catch up within {timeout_s}s")
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder of ``table``."""
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
