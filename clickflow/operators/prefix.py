@@ -50,26 +50,25 @@ def with_arrival_bucket(
 ) -> DataFrame:
     """Add ``_bucket``: a non-decreasing function of ``order_value``.
 
-    Bucket width is derived lazily from the data (min, max and row count, as
-    scalar subqueries over ``df``), so the returned plan runs no job yet.
-    Equal ``order_value`` always share a bucket, which keeps ties together.
+    The bucket width comes from the data: one small aggregation (min, max and
+    row count of ``order_value``) runs when the plan is built, and the
+    buckets are then plain arithmetic on literals. Equal ``order_value``
+    always share a bucket, which keeps ties together.
     """
     spark = df.sparkSession
     target = target_rows or rows_per_bucket(spark)
     fewest = fewest or min_buckets(spark)
     value = F.col(order_value) if isinstance(order_value, str) else order_value
-    stats = df.select(value.cast("bigint").alias("_v")).agg(
-        F.min("_v").alias("lo"),
-        F.max("_v").alias("hi"),
-        F.count(F.lit(1)).alias("n"),
+    lo, hi, n = (
+        df.select(value.cast("bigint").alias("_v"))
+        .agg(F.min("_v"), F.max("_v"), F.count(F.lit(1)))
+        .first()
     )
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
-    wanted = F.greatest(F.lit(fewest).cast("bigint"), F.ceil(n / F.lit(target)))
-    buckets = F.least(F.lit(MAX_BUCKETS).cast("bigint"), wanted)
-    width = (hi - lo + F.lit(1)).cast("double") / buckets
-    bucket = F.floor((value.cast("bigint") - lo).cast("double") / width).cast("bigint")
+    if not n or lo is None:
+        return df.withColumn(BUCKET, F.lit(0).cast("bigint"))
+    buckets = min(MAX_BUCKETS, max(fewest, -(-n // target)), hi - lo + 1)
+    width = (hi - lo + 1) / buckets
+    bucket = F.floor((value.cast("bigint") - F.lit(lo)).cast("double") / F.lit(width)).cast("bigint")
     return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
 
 
@@ -92,17 +91,27 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
+def summarise(rows: DataFrame, keys: Sequence[str], specs: Sequence[Running]) -> DataFrame:
+    """Per (key, bucket): each spec's bucket aggregate as ``_b_<name>``."""
+    return rows.groupBy(*keys, BUCKET).agg(*[s.bucket.alias(f"_b_{s.name}") for s in specs])
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     specs: Sequence[Running],
+    summary: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per spec to ``rows`` (which must carry ``_bucket``)."""
+    """Add one column per spec to ``rows`` (which must carry ``_bucket``).
+
+    ``summary`` may supply the per (key, bucket) aggregates (columns
+    ``_b_<name>``) when they can be derived more cheaply than by aggregating
+    ``rows`` again, for example from an earlier scan's summaries.
+    """
     keys = list(keys)
-    summary = rows.groupBy(*keys, BUCKET).agg(
-        *[s.bucket.alias(f"_b_{s.name}") for s in specs]
-    )
+    if summary is None:
+        summary = summarise(rows, keys, specs)
     over_buckets = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
     carried = summary.select(
         *keys,

@@ -30,15 +30,21 @@ def keyed(
     specs: Sequence[Running],
     key: str | Sequence[str] = USER,
     order: Sequence[str] = ARRIVAL,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``specs`` per key in arrival order; ``_bucket`` stays on the result."""
     keys = [key] if isinstance(key, str) else list(key)
-    return scan(bucketed(df, order), keys, order, specs)
+    return scan(bucketed(df, order), keys, order, specs, summary)
 
 
-def global_(df: DataFrame, specs: Sequence[Running], order: Sequence[str] = ARRIVAL) -> DataFrame:
+def global_(
+    df: DataFrame,
+    specs: Sequence[Running],
+    order: Sequence[str] = ARRIVAL,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """Run ``specs`` over the whole table in arrival order."""
-    return scan(bucketed(df, order), [], order, specs)
+    return scan(bucketed(df, order), [], order, specs, summary)
 
 
 def with_running_count(

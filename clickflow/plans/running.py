@@ -8,7 +8,7 @@ plain window query for DuckDB over the same tables; the tests compare them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.operators import prefix
@@ -72,12 +72,33 @@ def most_active_user(spark: SparkSession, folder: str) -> DataFrame:
     """After each click, the user with the most clicks so far.
 
     On a tie the user who reached that count most recently leads: the leader
-    is the largest (running count, recv_ms, seq) seen so far.
+    is the largest (running count, recv_ms, seq) seen so far. Two scans: the
+    per-user running count, then a global running maximum. The global scan's
+    per-bucket leaders come from the per-user bucket summaries (a user's
+    best row in a bucket is its last one there), so the rows are not
+    aggregated a second time.
     """
-    views = page_views(spark, folder).select("seq", "user_name", "recv_ms")
-    counted = keyed(views, [prefix.running_count("n")])
+    views = bucketed(page_views(spark, folder).select("seq", "user_name", "recv_ms"))
+    count = prefix.running_count("n")
+    per_user = prefix.summarise(views, ["user_name"], [count]).join(
+        views.groupBy("user_name", BUCKET).agg(F.max(F.struct("recv_ms", "seq")).alias("_last")),
+        ["user_name", BUCKET],
+    )
+    counted = keyed(views, [count], summary=per_user.drop("_last"))
+    before = Window.partitionBy("user_name").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, 0)
+    bucket_best = per_user.select(
+        BUCKET,
+        F.struct(
+            F.sum("_b_n").over(before).alias("n"),
+            F.col("_last.recv_ms"),
+            F.col("_last.seq"),
+            F.col("user_name").alias("u"),
+        ).alias("_best"),
+    )
     best = F.struct(F.col("n"), F.col("recv_ms"), F.col("seq"), F.col("user_name").alias("u"))
-    led = global_(counted, [prefix.running_max("leader", best)])
+    leader = prefix.running_max("leader", best)
+    summary = bucket_best.groupBy(BUCKET).agg(F.max("_best").alias("_b_leader"))
+    led = global_(counted, [leader], summary=summary)
     return led.select(
         "seq",
         F.col("leader")["u"].alias("leader_user"),
@@ -195,6 +216,7 @@ def keyed_state_trace(spark: SparkSession, folder: str) -> DataFrame:
     URL, latest-arriving timestamp and count label; then the global count.
     """
     views = page_views(spark, folder).select("seq", "user_name", "url", "ts_ms", "recv_ms")
+    views = bucketed(views)
     per_user = keyed(
         views,
         [
@@ -202,7 +224,8 @@ def keyed_state_trace(spark: SparkSession, folder: str) -> DataFrame:
             prefix.first_in_order("first_url", ARRIVAL, F.col("url")),
         ],
     )
-    out = global_(per_user, [prefix.running_count("global_count")])
+    numbering = prefix.running_count("global_count")
+    out = global_(per_user, [numbering], summary=prefix.summarise(views, [], [numbering]))
     return out.select(
         "seq",
         "user_name",
