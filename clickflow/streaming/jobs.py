@@ -620,14 +620,17 @@ def run_union_watermark(spark, source, out, max_files=None, trigger_s=None):
 
     def report(batch: DataFrame, batch_id: int) -> None:
         seen = read_latest_batch(spark, seen_table, before=batch_id)
+        first = batch.agg(F.min("recv_ms")).first()[0]
         seeds = []
-        if seen is not None:
+        if seen is not None and first is not None:
             row = seen.first()
             for i, (name, value) in enumerate((("edge-a", row.a), ("edge-b", row.b))):
                 if value is not None:
-                    seeds.append((lowest + i, name, int(value), lowest))
-        seed_df = spark.createDataFrame(seeds, "seq bigint, stream string, ts_ms bigint, recv_ms bigint")
-        rows = batch.unionByName(seed_df).withColumn("_seed", F.col("recv_ms") == F.lit(lowest))
+                    seeds.append((lowest + i, name, int(value), first, True))
+        seed_df = spark.createDataFrame(
+            seeds, "seq bigint, stream string, ts_ms bigint, recv_ms bigint, _seed boolean"
+        )
+        rows = batch.withColumn("_seed", F.lit(False)).unionByName(seed_df)
         scanned = global_(
             rows,
             [

@@ -157,3 +157,41 @@ def test_resumable_pattern_match(spark, odd_dir, tmp_path):
         J.run_pattern_match(spark, source, odd_dir, out, max_files=1, trigger_s=None)
     got = read_batches(spark, f"{out}/matches", J.MATCH_SCHEMA)
     assert_same(spark_rows(got), duck_rows(duck(odd_dir), PT.BROADCAST_PATTERN_MATCH_SQL))
+
+
+def test_union_watermark(spark, small_dir, tmp_path):
+    from clickflow.plans import lateness as L
+
+    _, out = run_in_parts(spark, small_dir, "page_views", ARRIVAL, J.run_union_watermark, tmp_path)
+    got = read_batches(spark, f"{out}/table").select("seq", "stream", "ts_ms", "union_wm_ms")
+    assert_same(spark_rows(got), duck_rows(duck(small_dir), L.UNION_WATERMARK_SQL))
+
+
+def test_previous_event_ttl_within_ttl_equals_previous_event(spark, small_dir, tmp_path):
+    _, out = run_in_parts(spark, small_dir, "page_views", ARRIVAL, J.run_previous_event_ttl, tmp_path)
+    got = spark.read.parquet(f"{out}/table").select("seq", "user_name", "prev_seq", "prev_url", "prev_ts_ms")
+    assert_same(spark_rows(got), duck_rows(duck(small_dir), R.PREVIOUS_EVENT_SQL))
+
+
+def test_periodic_user_pv_stream_matches_batch_ticks(spark, small_dir):
+    from clickflow.plans import timers as T
+
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
+    J.run_periodic_user_pv(spark, small_dir, out)
+    stream = spark.read.parquet(f"{out}/table").select("user_name", "tick_ms", "pv")
+    batch = T.periodic_user_pv(spark, small_dir)
+    hi = spark.read.parquet(os.path.join(small_dir, "page_views.parquet")).agg({"ts_ms": "max"}).first()[0]
+    assert batch.exceptAll(stream).count() == 0
+    extra = stream.exceptAll(batch)
+    assert extra.where(extra.tick_ms != hi).count() == 0
+
+
+def test_delayed_followup_fires_once_per_user_and_instant(spark, small_dir):
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
+    J.run_delayed_followup(spark, small_dir, out, delay_ms=2000, run_s=5)
+    rows = spark.read.parquet(f"{out}/table").collect()
+    arrived = {(r.user_name, r.at_ms): r.arrivals for r in rows if r.kind == "arrived"}
+    fired = {(r.user_name, r.at_ms): r.arrivals for r in rows if r.kind == "fired"}
+    total = spark.read.parquet(os.path.join(small_dir, "page_views.parquet")).count()
+    assert sum(arrived.values()) == total
+    assert fired == {(u, at + 2000): n for (u, at), n in arrived.items()}
