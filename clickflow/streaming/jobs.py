@@ -657,3 +657,62 @@ def stream_union_watermark(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "stream_union_watermark")
     run_union_watermark(spark, folder, out)
     return read_batches(spark, f"{out}/table", "seq bigint, stream string, ts_ms bigint, union_wm_ms bigint")
+
+
+# --------------------------------------------------------------------------- lateness of streamed click lines
+
+
+def run_socket_late_flags(spark, source, out, delay_ms=2000, max_files=None, trigger_s=None):
+    """Parse streamed click lines, quarantine unparsable ones, and flag clicks
+    behind a watermark tolerating ``delay_ms`` of disorder.
+
+    Lines arrive in (ingest_ts, line_id) order across micro-batches. Each
+    batch is scanned in that order with the skew-safe prefix scan, seeded
+    with the largest event time seen before the batch, which is stored per
+    batch id so a replayed batch recomputes the same rows.
+    """
+    from clickflow.plans.lateness import with_watermark_ms
+
+    lines = stream_table(spark, source, "click_lines", max_files).select("line_id", "ingest_ts", "value")
+    seen_table = f"{out}/seen"
+    lowest = -(2**63)
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_clicks(batch).persist()
+        try:
+            write_batch(rejected_lines(parsed), f"{out}/quarantine", batch_id)
+            clicks = valid_clicks(parsed).select(
+                "line_id", "user_name", "url", "ts_ms", F.unix_micros("ingest_ts").alias("_arrival")
+            ).withColumn("_seed", F.lit(False))
+            seen = read_latest_batch(spark, seen_table, before=batch_id)
+            first = clicks.agg(F.min("_arrival")).first()[0]
+            seeds = []
+            if seen is not None and first is not None and seen.first().hi is not None:
+                seeds.append((lowest, "", "", int(seen.first().hi), first, True))
+            seed_df = spark.createDataFrame(
+                seeds,
+                "line_id bigint, user_name string, url string, ts_ms bigint, _arrival bigint, _seed boolean",
+            )
+            rows = clicks.unionByName(seed_df)
+            flagged = with_watermark_ms(rows, delay_ms, order=("_arrival", "line_id"))
+            write_batch(
+                flagged.where(~F.col("_seed")).select("line_id", "user_name", "url", "ts_ms", "wm_ms", "is_late"),
+                f"{out}/table",
+                batch_id,
+            )
+            write_batch(rows.agg(F.max("ts_ms").alias("hi")), seen_table, batch_id)
+        finally:
+            parsed.unpersist()
+
+    writer = lines.writeStream.foreachBatch(flag)
+    return _finish(writer, out, trigger_s)
+
+
+def stream_socket_late_flags(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_socket_late_flags")
+    run_socket_late_flags(spark, folder, out)
+    return read_batches(
+        spark,
+        f"{out}/table",
+        "line_id bigint, user_name string, url string, ts_ms bigint, wm_ms bigint, is_late boolean",
+    )

@@ -10,9 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 
 from clickflow.plans import ingest as I
 from clickflow.plans import patterns as PT
@@ -195,3 +193,14 @@ def test_delayed_followup_fires_once_per_user_and_instant(spark, small_dir):
     total = spark.read.parquet(os.path.join(small_dir, "page_views.parquet")).count()
     assert sum(arrived.values()) == total
     assert fired == {(u, at + 2000): n for (u, at), n in arrived.items()}
+
+
+def test_socket_late_flags_stream(spark, odd_dir, tmp_path):
+    source, out = run_in_parts(
+        spark, odd_dir, "click_lines", ["ingest_ts", "line_id"], J.run_socket_late_flags, tmp_path
+    )
+    got = read_batches(spark, f"{out}/table").select("line_id", "user_name", "url", "ts_ms", "wm_ms", "is_late")
+    assert_same(spark_rows(got), duck_rows(duck(odd_dir), I.SOCKET_LATE_FLAGS_SQL))
+    quarantined = read_batches(spark, f"{out}/quarantine").count()
+    total = duck(odd_dir).sql("SELECT count(*) FROM click_lines").fetchall()[0][0]
+    assert got.count() + quarantined == total
