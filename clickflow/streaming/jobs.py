@@ -716,3 +716,56 @@ def stream_socket_late_flags(spark: SparkSession, folder: str) -> DataFrame:
         f"{out}/table",
         "line_id bigint, user_name string, url string, ts_ms bigint, wm_ms bigint, is_late boolean",
     )
+
+
+# --------------------------------------------------------------------------- the per-user state job
+
+TRACE_COLUMNS = ["seq", "user_name", "history_size", "map_count", "first_url", "last_ts_ms", "label", "global_count"]
+
+
+def run_keyed_state_trace(spark, source, out, max_files=None, trigger_s=None):
+    """The per-user state job as a stream: list, map, value and aggregating
+    state per user (transformWithState), then a global click number carried
+    across micro-batches.
+
+    Event time is assigned with zero tolerated disorder, but no click is
+    dropped: the state is kept in arrival order, not event time.
+    """
+    from clickflow.operators import prefix
+    from clickflow.operators.running import global_
+
+    use_rocksdb_state(spark)
+    views = _views(spark, source, max_files).select("seq", "user_name", "url", "ts_ms", "recv_ms")
+    traced = views.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=P.KeyedStateTrace(),
+        outputStructType=(
+            "seq bigint, user_name string, recv_ms bigint, history_size bigint, map_count bigint, "
+            "first_url string, last_ts_ms bigint, label string"
+        ),
+        outputMode="Append",
+        timeMode="None",
+    )
+    totals = f"{out}/totals"
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        previous = read_latest_batch(spark, totals, before=batch_id)
+        offset = previous.first().n if previous is not None else 0
+        numbered = global_(batch, [prefix.running_count("_i")]).withColumn(
+            "global_count", F.col("_i") + F.lit(offset)
+        )
+        write_batch(numbered.select(*TRACE_COLUMNS), f"{out}/table", batch_id)
+        write_batch(batch.agg((F.count(F.lit(1)) + F.lit(offset)).alias("n")), totals, batch_id)
+
+    writer = traced.writeStream.foreachBatch(number)
+    return _finish(writer, out, trigger_s)
+
+
+def stream_keyed_state_trace(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_keyed_state_trace")
+    run_keyed_state_trace(spark, folder, out)
+    return read_batches(
+        spark,
+        f"{out}/table",
+        "seq bigint, user_name string, history_size bigint, map_count bigint, first_url string, "
+        "last_ts_ms bigint, label string, global_count bigint",
+    ).select(*TRACE_COLUMNS)

@@ -204,3 +204,9 @@ def test_socket_late_flags_stream(spark, odd_dir, tmp_path):
     quarantined = read_batches(spark, f"{out}/quarantine").count()
     total = duck(odd_dir).sql("SELECT count(*) FROM click_lines").fetchall()[0][0]
     assert got.count() + quarantined == total
+
+
+def test_keyed_state_trace_stream(spark, small_dir, tmp_path):
+    _, out = run_in_parts(spark, small_dir, "page_views", ARRIVAL, J.run_keyed_state_trace, tmp_path)
+    got = read_batches(spark, f"{out}/table").select(*J.TRACE_COLUMNS)
+    assert_same(spark_rows(got), duck_rows(duck(small_dir), R.KEYED_STATE_TRACE_SQL))
