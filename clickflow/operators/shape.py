@@ -135,3 +135,8 @@ def route(df: DataFrame, routes: Sequence[tuple[str, Column]], otherwise: str =
 def write_routes(routed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write each route to its own folder ``path/route=<name>``."""
     routed.write.mode(mode).partitionBy("route").parquet(path)
+
+
+def labelled_console(df: DataFrame, label: str, mode: str = "append"):
+    """A streaming console sink printing every row under ``label``."""
+    return labelled(df, label).writeStream.outputMode(mode).format("console").option("truncate", "false")

@@ -119,3 +119,21 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Plain text files of ``folder`` as a stream of lines (one ``value`` column).
+
+    With an ``availableNow`` trigger this is a bounded stream: it ends once
+    the files present at start are read.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)
+
+
+def inline(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Literal rows as a bounded input, with their list position as ``seq`` (from 1)."""
+    numbered = [(i + 1, *row) for i, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, f"seq bigint, {schema}")

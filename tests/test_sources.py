@@ -45,3 +45,25 @@ def test_command_line_lists_jobs():
 
     names = set(jobs())
     assert {"most_active_user", "batch_word_count", "stream_word_count", "rule_in_force"} <= names
+
+
+def test_inline_rows_get_positions(spark):
+    from clickflow.sources.tables import inline
+
+    df = inline(spark, [("Mary", "./home", 1000), ("Bob", "./cart", 2000)], "user_name string, url string, ts_ms bigint")
+    assert [tuple(r) for r in df.orderBy("seq").collect()] == [(1, "Mary", "./home", 1000), (2, "Bob", "./cart", 2000)]
+
+
+def test_text_files_stream_to_word_counts(spark, tmp_path):
+    from clickflow.plans.words import count_words
+    from clickflow.sources.tables import stream_text
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "words.txt").write_text("hello world\nhello flink\nhello java\n")
+    lines = stream_text(spark, str(tmp_path / "in"))
+    counts = count_words(lines, line="value")
+    query = counts.writeStream.outputMode("complete").format("memory").queryName("word_counts_test").trigger(availableNow=True).start()
+    query.awaitTermination(120)
+    got = {r.word: r["count"] for r in spark.sql("SELECT * FROM word_counts_test").collect()}
+    query.stop()
+    assert got == {"hello": 3, "world": 1, "flink": 1, "java": 1}
