@@ -6,12 +6,15 @@ combines associatively, so a profile of several batches equals the profile
 of their union - the basis of an idempotent, incremental upsert.
 
 The table lives in a folder of immutable versions plus a ledger of merged
-batch ids; a merge writes a new version and then records the batch, so a
-batch merged twice (for example replayed after a failure) changes nothing.
+batch ids; a merge writes a new version folder and then records the batch
+and that folder, so a batch merged twice (for example replayed after a
+failure) changes nothing, and no folder is ever rewritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -76,22 +79,23 @@ class ProfileTable:
         except AnalysisException:
             return None
 
+    def _entries(self) -> list:
+        ledger = self._ledger()
+        return [] if ledger is None else ledger.collect()
+
     def merged_batches(self) -> dict[str, int]:
         """Batch id -> version that merged it (a small table, one row per batch)."""
-        ledger = self._ledger()
-        if ledger is None:
-            return {}
-        return {r.batch_id: r.version for r in ledger.collect()}
+        return {r.batch_id: r.version for r in self._entries()}
 
     def version(self) -> int:
-        merged = self.merged_batches()
-        return max(merged.values(), default=0)
+        return max((r.version for r in self._entries()), default=0)
 
     def current(self, with_order: bool = False) -> DataFrame | None:
-        v = self.version()
-        if v == 0:
+        entries = self._entries()
+        if not entries:
             return None
-        df = self.spark.read.parquet(f"{self.path}/v{v:06d}")
+        latest = max(entries, key=lambda r: r.version)
+        df = self.spark.read.parquet(f"{self.path}/{latest.folder}")
         return df if with_order else df.select(*PROFILE_COLUMNS)
 
     def merge(self, batch_id: str, views: DataFrame) -> bool:
@@ -103,7 +107,10 @@ class ProfileTable:
         base = self.current(with_order=True)
         new = update if base is None else merge_profiles(base, update)
         version = max(merged.values(), default=0) + 1
-        new.write.mode("overwrite").parquet(f"{self.path}/v{version:06d}")
-        record = self.spark.createDataFrame([(batch_id, version)], "batch_id string, version int")
+        folder = f"v{version:06d}-{uuid.uuid4().hex}"
+        new.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        record = self.spark.createDataFrame(
+            [(batch_id, version, folder)], "batch_id string, version int, folder string"
+        )
         record.write.mode("append").parquet(self.ledger_path)
         return True

@@ -6,6 +6,8 @@ disappear silently - they go to a quarantine output with their id and text.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,15 +91,26 @@ def clean_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def write_clean_clicks(lines: DataFrame, table: str, quarantine_table: str) -> None:
+def write_clean_clicks(lines: DataFrame, table: str, quarantine_table: str) -> str:
     """Write clean clicks partitioned by event date, and the quarantine beside.
 
-    Both writes overwrite, so a rerun on the same input leaves the same
-    tables with no duplicates.
+    Each run writes a new version of both tables (``version=<n>`` folders,
+    increasing with time) and readers take the newest complete one, so a
+    rerun on the same input yields the same table with no duplicates, and
+    no earlier file is deleted. Returns the version written.
     """
     clean, quarantine = clean_clicks(lines)
-    clean.write.mode("overwrite").partitionBy("event_date").parquet(table)
-    quarantine.write.mode("overwrite").parquet(quarantine_table)
+    version = f"{time.time_ns():020d}"
+    clean.write.mode("errorifexists").partitionBy("event_date").parquet(f"{table}/version={version}")
+    quarantine.write.mode("errorifexists").parquet(f"{quarantine_table}/version={version}")
+    return version
+
+
+def read_versioned(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a table written by :func:`write_clean_clicks`."""
+    df = spark.read.option("basePath", table).parquet(table)
+    newest = df.select(F.max("version")).first()[0]
+    return df.where(F.col("version") == newest).drop("version")
 
 
 CLEAN_CLICK_INGEST_SQL = f"""
@@ -114,7 +127,7 @@ def clean_click_ingest(spark: SparkSession, folder: str) -> DataFrame:
     event date, with a quarantine table of bad lines; returns the table."""
     out = run_dir(spark, "clean_click_ingest")
     write_clean_clicks(click_lines(spark, folder), f"{out}/clicks", f"{out}/quarantine")
-    table = spark.read.parquet(f"{out}/clicks")
+    table = read_versioned(spark, f"{out}/clicks")
     return table.select("line_id", "user_name", "url", "ts_ms", "ingest_ts", "event_date")
 
 

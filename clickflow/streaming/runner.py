@@ -6,14 +6,15 @@ resumes where it stopped. ``drain`` runs a query until all input available
 at start has been processed (``availableNow``); production deployments use
 a processing-time trigger instead.
 
-Outputs written from ``foreachBatch`` go to ``<table>/batch=<id>``: a batch
-replayed after a failure rewrites only its own folder, which makes the
-at-least-once ``foreachBatch`` idempotent.
+Outputs written from ``foreachBatch`` go to ``<table>/batch=<id>/attempt=<a>``
+with a new attempt folder per write; readers keep one attempt per batch, so
+a batch replayed after a failure is read once and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,23 +66,29 @@ def wait_caught_up(query, timeout_s: int = DEFAULT_TIMEOUT_S, poll_s: float = 0.
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder of ``table``."""
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    """Write one micro-batch's rows to a new attempt folder of its batch."""
+    df.write.mode("errorifexists").parquet(f"{table}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+
+
+def _one_attempt(df: DataFrame) -> DataFrame:
+    """Rows of a single committed attempt per batch (attempts of a batch are equal)."""
+    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All batch folders of ``table`` as one DataFrame (without the batch column)."""
+    """All batches of ``table`` as one DataFrame (without batch columns)."""
     try:
         df = spark.read.parquet(table)
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    return df.drop("batch")
+    return _one_attempt(df).drop("batch")
 
 
 def read_latest_batch(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest batch folder of ``table`` (older than ``before``), or None."""
+    """Rows of the newest batch of ``table`` (older than ``before``), or None."""
     try:
         df = spark.read.parquet(table)
     except AnalysisException:
@@ -91,4 +98,4 @@ def read_latest_batch(spark: SparkSession, table: str, before: int | None = None
     latest = df.select(F.max("batch")).first()[0]
     if latest is None:
         return None
-    return df.where(F.col("batch") == latest).drop("batch")
+    return _one_attempt(df.where(F.col("batch") == latest)).drop("batch")

@@ -64,3 +64,25 @@ def test_parse_edge_cases(spark):
     for bad in (3, 4, 5, 6, 7, 8, 9, 10):
         assert got[bad][3] is False
     assert got[11] == ("Bob\u00a0", "/x", -42, True)
+
+
+def test_valid_and_rejected_lines_cover_the_input(spark, odd_dir):
+    clicks, rejects = I.parse_click_lines_split(spark, odd_dir)
+    ids = [r.line_id for r in clicks.select("line_id").collect()] + [r.line_id for r in rejects.select("line_id").collect()]
+    total = I.click_lines(spark, odd_dir).count()
+    assert len(ids) == total and len(set(ids)) == total
+
+
+def test_clean_ingest_rerun_leaves_the_same_table(spark, odd_dir, tmp_path):
+    lines = I.click_lines(spark, odd_dir)
+    table, quarantine = str(tmp_path / "clicks"), str(tmp_path / "quarantine")
+    I.write_clean_clicks(lines, table, quarantine)
+    first = sorted(spark_rows(I.read_versioned(spark, table)))
+    I.write_clean_clicks(lines, table, quarantine)
+    again = I.read_versioned(spark, table)
+    assert sorted(spark_rows(again)) == first
+    assert again.select("user_name", "url", "ts_ms").distinct().count() == again.count()
+    kept = again.count()
+    parsed_valid = I.parse_click_lines(spark, odd_dir)
+    assert kept <= parsed_valid.count()
+    assert I.read_versioned(spark, quarantine).count() > 0
