@@ -1,6 +1,6 @@
 """Partition layout operators: they move rows without changing them.
 
-The partition count of each result is part of its contract, so none of
+The partition count of each result is part of the result, so none of
 these relies on a count that adaptive execution could later coalesce:
 ``repartition(n, ...)`` with an explicit ``n`` is kept as asked.
 """

@@ -20,7 +20,7 @@ from clickflow.sources.tables import read_table
 
 CLICKS_TOPIC = "clicks"
 
-# A DuckDB rendering of the parse rule, shared by the reference queries below.
+# The parse rule in DuckDB SQL, shared by the result statements below.
 PARSED_SQL = r"""
 WITH f AS (
   SELECT line_id, topic, ingest_ts, value, string_split(value, ',') AS parts FROM click_lines

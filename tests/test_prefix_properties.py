@@ -21,7 +21,7 @@ CLICK = st.tuples(
 
 
 def fold(rows):
-    """Sequential reference: per-user count, first url, max ts, previous seq; global max ts before."""
+    """Sequential fold: per-user count, first url, max ts, previous seq; global max ts before."""
     out = {}
     per_user = {}
     seen_max = None

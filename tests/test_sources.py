@@ -59,11 +59,11 @@ def test_text_files_stream_to_word_counts(spark, tmp_path):
     from clickflow.sources.tables import stream_text
 
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "words.txt").write_text("hello world\nhello flink\nhello java\n")
+    (tmp_path / "in" / "words.txt").write_text("hello world\nhello spark\nhello java\n")
     lines = stream_text(spark, str(tmp_path / "in"))
     counts = count_words(lines, line="value")
     query = counts.writeStream.outputMode("complete").format("memory").queryName("word_counts_test").trigger(availableNow=True).start()
     query.awaitTermination(120)
     got = {r.word: r["count"] for r in spark.sql("SELECT * FROM word_counts_test").collect()}
     query.stop()
-    assert got == {"hello": 3, "world": 1, "flink": 1, "java": 1}
+    assert got == {"hello": 3, "world": 1, "spark": 1, "java": 1}

@@ -30,7 +30,7 @@ def test_periodic_user_pv_matches_sql(spark, small_dir, tmp_path):
 
 
 def test_periodic_user_pv_small_example(spark):
-    # Fixture with disorder: one user, 10 s period.
+    # Made-up clicks with disorder: one user, 10 s period.
     rows = [(1, "u", "a", 1000, 1), (2, "u", "b", 13000, 2), (3, "u", "c", 13000, 3),
             (4, "u", "d", 11000, 4), (5, "u", "e", 10999, 5), (6, "u", "f", 35000, 6)]
     df = spark.createDataFrame(rows, "seq long, user_name string, url string, ts_ms long, recv_ms long")
