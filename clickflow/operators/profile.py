@@ -22,15 +22,17 @@ from pyspark.sql.utils import AnalysisException
 PROFILE_COLUMNS = ("user_name", "clicks", "first_recv_ms", "last_recv_ms", "last_url", "max_ts_ms")
 
 
-def batch_profile(views: DataFrame) -> DataFrame:
-    """Profiles of one batch; a partial aggregation, so hot users combine map-side."""
-    agg = views.groupBy("user_name").agg(
+def batch_profile(views: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Profiles of one batch (or of each value of ``by``); a partial
+    aggregation, so hot users combine map-side."""
+    agg = views.groupBy(*by, "user_name").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.min("recv_ms").alias("first_recv_ms"),
         F.max(F.struct("recv_ms", "seq", "url")).alias("_last"),
         F.max("ts_ms").alias("max_ts_ms"),
     )
     return agg.select(
+        *by,
         "user_name",
         "clicks",
         "first_recv_ms",
@@ -100,10 +102,15 @@ class ProfileTable:
 
     def merge(self, batch_id: str, views: DataFrame) -> bool:
         """Merge one batch of page views; False if the batch was merged before."""
+        return self.merge_profile(batch_id, lambda: batch_profile(views))
+
+    def merge_profile(self, batch_id: str, profile) -> bool:
+        """Merge a batch already aggregated by :func:`batch_profile` (given as a
+        DataFrame or a function making one); False if merged before."""
         merged = self.merged_batches()
         if batch_id in merged:
             return False
-        update = batch_profile(views)
+        update = profile() if callable(profile) else profile
         base = self.current(with_order=True)
         new = update if base is None else merge_profiles(base, update)
         version = max(merged.values(), default=0) + 1

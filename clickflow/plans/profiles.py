@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.time import MS_PER_DAY
-from clickflow.operators.profile import ProfileTable
+from clickflow.operators.profile import ProfileTable, batch_profile
 from clickflow.session import run_dir
 from clickflow.sources.tables import read_table
 
@@ -53,14 +55,20 @@ FROM page_views GROUP BY user_name
 
 def merge_daily(spark: SparkSession, views: DataFrame, table: ProfileTable) -> int:
     """Merge ``views`` into ``table`` one UTC day of ``recv_ms`` at a time, in
-    date order; days already in the ledger are skipped. Returns days merged."""
-    day = F.floor(F.col("recv_ms") / F.lit(MS_PER_DAY)).cast("bigint")
-    days = sorted(r[0] for r in views.select(day.alias("d")).distinct().collect())
+    date order; days already in the ledger are skipped. Returns days merged.
+
+    The views are read once: one partial aggregation gives every day's
+    per-user profile, written to a staging table beside the profiles, and
+    the sequential merges then read only that small table.
+    """
+    day = F.floor(F.col("recv_ms") / F.lit(MS_PER_DAY)).cast("bigint").alias("day")
+    staging = f"{table.path}/daily-{uuid.uuid4().hex}"
+    batch_profile(views.select("*", day), by=("day",)).write.mode("errorifexists").partitionBy("day").parquet(staging)
+    daily = spark.read.parquet(staging)
+    days = sorted(r.day for r in daily.select("day").distinct().collect())
     merged = 0
     for d in days:
-        start, end = d * MS_PER_DAY, (d + 1) * MS_PER_DAY
-        batch = views.where((F.col("recv_ms") >= start) & (F.col("recv_ms") < end))
-        merged += table.merge(f"day-{d}", batch)
+        merged += table.merge_profile(f"day-{d}", daily.where(F.col("day") == d).drop("day"))
     return merged
 
 
