@@ -14,6 +14,7 @@ failure) changes nothing, and no folder is ever rewritten.
 from __future__ import annotations
 
 import uuid
+from collections import namedtuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,10 @@ def merge_profiles(current: DataFrame, update: DataFrame) -> DataFrame:
     )
 
 
+# One ledger row: the merged batch, the version it produced and that version's folder.
+_Entry = namedtuple("_Entry", "batch_id version folder")
+
+
 class ProfileTable:
     """A versioned profile table at ``path`` with a ledger of merged batches."""
 
@@ -74,6 +79,7 @@ class ProfileTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.ledger_path = f"{self.path}/ledger"
+        self._known: list | None = None
 
     def _ledger(self) -> DataFrame | None:
         try:
@@ -82,8 +88,11 @@ class ProfileTable:
             return None
 
     def _entries(self) -> list:
-        ledger = self._ledger()
-        return [] if ledger is None else ledger.collect()
+        """Ledger rows; read once, then kept up to date by this (single) writer."""
+        if self._known is None:
+            ledger = self._ledger()
+            self._known = [] if ledger is None else [tuple(r) for r in ledger.collect()]
+        return [_Entry(*r) for r in self._known]
 
     def merged_batches(self) -> dict[str, int]:
         """Batch id -> version that merged it (a small table, one row per batch)."""
@@ -120,4 +129,6 @@ class ProfileTable:
             [(batch_id, version, folder)], "batch_id string, version int, folder string"
         )
         record.write.mode("append").parquet(self.ledger_path)
+        if self._known is not None:
+            self._known.append((batch_id, version, folder))
         return True
