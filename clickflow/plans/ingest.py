@@ -66,7 +66,8 @@ def clean_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Valid clicks with an empty user are quarantined as well. Clicks equal in
     (user_name, url, ts_ms) are one click, kept as the message with the
-    smallest line_id; the de-duplication is a partial aggregation.
+    smallest line_id; the de-duplication is a partial hash aggregation
+    (line ids are unique, so ``min_by`` picks one message exactly).
     """
     parsed = parse_clicks(lines)
     keep = F.col(VALID) & (F.col("user_name") != F.lit(""))
@@ -78,14 +79,17 @@ def clean_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = (
         parsed.where(keep)
         .groupBy("user_name", "url", "ts_ms")
-        .agg(F.min(F.struct("line_id", "ingest_ts")).alias("_m"))
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min_by("ingest_ts", "line_id").alias("ingest_ts"),
+        )
     )
     clean = first.select(
-        F.col("_m.line_id").alias("line_id"),
+        "line_id",
         "user_name",
         "url",
         "ts_ms",
-        F.col("_m.ingest_ts").alias("ingest_ts"),
+        "ingest_ts",
         utc_date("ts_ms").alias("event_date"),
     )
     return clean, quarantine

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import render_click
 from clickflow.functions.time import event_ts, floor_text, window_start
 from clickflow.operators import shape
+from clickflow.session import run_dir
 from clickflow.sources.tables import read_table
 
 VIEW_COLUMNS = ("seq", "event_uid", "user_name", "url", "ts_ms", "recv_ms", "stream")
@@ -151,15 +152,23 @@ SELECT '{SECOND_USER}', seq, user_name, url, ts_ms FROM page_views WHERE user_na
 """
 
 
-def split_by_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks split into labelled branches by independent predicates, from one scan."""
-    views = page_views(spark, folder).select("seq", "user_name", "url", "ts_ms")
+def labelled_branches(views: DataFrame) -> DataFrame:
     user = F.col("user_name")
     return shape.branches(
-        views, [(FIRST_USER, user == F.lit(FIRST_USER)), (SECOND_USER, user == F.lit(SECOND_USER))]
+        views.select("seq", "user_name", "url", "ts_ms"),
+        [(FIRST_USER, user == F.lit(FIRST_USER)), (SECOND_USER, user == F.lit(SECOND_USER))],
     )
 
 
+def split_by_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks split into labelled branches by independent predicates, from one
+    scan; each branch is written to its own folder (``label=<name>``) of a new
+    run folder, and the branches are returned as one table."""
+    out = run_dir(spark, "split_by_filter")
+    labelled_branches(page_views(spark, folder)).write.partitionBy("label").parquet(out)
+    return spark.read.parquet(out).select("label", "seq", "user_name", "url", "ts_ms")
+
+
 ROUTE_SIDE_OUTPUTS_SQL = f"""
 SELECT CASE WHEN user_name = '{FIRST_USER}' THEN 'a' WHEN user_name = '{SECOND_USER}' THEN 'b' ELSE 'main' END AS route,
        seq, user_name, url, ts_ms
@@ -174,14 +183,18 @@ def routed_views(views: DataFrame, first: str = FIRST_USER, second: str = SECOND
     return routed.select("route", "seq", "user_name", "url", "ts_ms")
 
 
-def route_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each click to exactly one output: 'a' for the first user, 'b' for the second, else 'main'."""
-    return routed_views(page_views(spark, folder))
+def write_side_outputs(spark: SparkSession, folder: str, out: str) -> None:
+    """Write each route ('a', 'b', 'main') to its own folder ``out/route=<name>``."""
+    shape.write_routes(routed_views(page_views(spark, folder)), out)
 
 
-def write_side_outputs(spark: SparkSession, folder: str, out: str) -> None:
-    """Write each route of :func:`route_side_outputs` to its own folder under ``out``."""
-    shape.write_routes(route_side_outputs(spark, folder), out)
+def route_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click to exactly one output: 'a' for the first user, 'b' for the
+    second, else 'main'. The outputs are written to their own folders of a new
+    run folder and returned together."""
+    out = run_dir(spark, "route_side_outputs")
+    write_side_outputs(spark, folder, out)
+    return spark.read.parquet(out).select("route", "seq", "user_name", "url", "ts_ms")
 
 
 UNION_ALL_STREAMS_SQL = "SELECT * FROM page_views"

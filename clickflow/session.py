@@ -51,3 +51,29 @@ def min_buckets(spark: SparkSession) -> int:
     if value:
         return int(value)
     return max(1, spark.sparkContext.defaultParallelism)
+
+
+# Settings for large clusters. Shuffle partitions start high and adaptive
+# execution coalesces them to the advisory size, so a stage's partitions
+# fit executor memory at any input size; skewed join partitions are split;
+# streaming state lives in RocksDB, which spills beyond memory.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, conf: dict[str, str] | None = None) -> SparkSession.Builder:
+    """Apply ``conf`` (by default :data:`LARGE_CLUSTER_CONF`) to a session builder."""
+    for key, value in (conf or LARGE_CLUSTER_CONF).items():
+        builder = builder.config(key, value)
+    return builder
