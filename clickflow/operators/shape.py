@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.text import java_str, render_click
+from clickflow.session import ship_package
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +110,7 @@ def url_length_rich_map(df: DataFrame) -> DataFrame:
         finally:
             log.info("url length task %d: close after %d rows", index, rows)
 
+    ship_package(df.sparkSession)
     return df.select("seq", "url").mapInArrow(per_task, "seq bigint, url_length int")
 
 

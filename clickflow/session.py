@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_BUCKET_KEY = "clickflow.scan.rowsPerBucket"
 MIN_BUCKETS_KEY = "clickflow.scan.minBuckets"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+SHIP_PACKAGE_KEY = "clickflow.shipPackage"
+
+_shipped_to: set[str] = set()
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -40,6 +45,39 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/clickflow/{job}/{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``'s executors.
+
+    Python-side operators (stateful streaming processors, per-task Arrow
+    functions) are pickled by reference to their module, so each executor must
+    be able to import ``clickflow``. The package is zipped once per Spark
+    application and handed to ``addPyFile``, which distributes it to every
+    executor, including ones that join later. Set ``clickflow.shipPackage`` to
+    ``false`` where the package is installed on the executors already.
+    """
+    if spark.conf.get(SHIP_PACKAGE_KEY, "true").lower() == "false":
+        return
+    app = spark.sparkContext.applicationId
+    if app in _shipped_to:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="clickflow-pkg-"), "clickflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc = spark.sparkContext
+    sc.addPyFile(archive)
+    # The driver-side Python process of a stateful streaming operator reads
+    # the search path from the functions' environment, not from addPyFile.
+    path = sc.environment.get("PYTHONPATH")
+    sc.environment["PYTHONPATH"] = f"{archive}{os.pathsep}{path}" if path else archive
+    _shipped_to.add(app)
+
+
 def rows_per_bucket(spark: SparkSession) -> int:
     """Target rows per arrival bucket of the prefix scan (see operators.prefix)."""
     return int(spark.conf.get(ROWS_PER_BUCKET_KEY, str(DEFAULT_ROWS_PER_BUCKET)))

@@ -27,7 +27,7 @@ from clickflow.operators.profile import ProfileTable
 from clickflow.operators.shape import route
 from clickflow.functions.text import render_click, tokenize
 from clickflow.functions.time import event_ts
-from clickflow.session import run_dir
+from clickflow.session import run_dir, ship_package
 from clickflow.sources.tables import read_table, stream_table
 from clickflow.streaming import processors as P
 from clickflow.streaming.runner import (
@@ -97,6 +97,7 @@ def _run_processing_time(writer, out: str, trigger_s: int | None, linger_s: floa
 def run_running_user_count(spark, source, out, max_files=None, trigger_s=None):
     """Per-user running click counts, one output row per input click."""
     use_rocksdb_state(spark)
+    ship_package(spark)
     views = _views(spark, source, max_files).select("seq", "user_name", "recv_ms")
     counted = views.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=P.RunningCount("user_name", ["recv_ms", "seq"], ["seq"]),
@@ -117,6 +118,7 @@ def stream_running_user_count(spark: SparkSession, folder: str) -> DataFrame:
 def run_every_nth_average(spark, source, out, n=5, max_files=None, trigger_s=None):
     """Each user's truncated mean event time on every n-th click."""
     use_rocksdb_state(spark)
+    ship_package(spark)
     views = _views(spark, source, max_files).select("seq", "user_name", "ts_ms", "recv_ms")
     averaged = views.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=P.EveryNthAverage(n),
@@ -137,6 +139,7 @@ def stream_every_nth_average(spark: SparkSession, folder: str) -> DataFrame:
 def run_dedupe_views(spark, source, out, max_files=None, trigger_s=None):
     """Pass on only the first delivery of each client event id."""
     use_rocksdb_state(spark)
+    ship_package(spark)
     views = _views(spark, source, max_files).select(*VIEW_COLUMNS)
     firsts = views.groupBy("event_uid").transformWithStateInPandas(
         statefulProcessor=P.FirstDelivery(VIEW_COLUMNS),
@@ -161,6 +164,7 @@ def run_word_count(spark, source, out, max_files=None, trigger_s=None):
     statelessly; only the per-word counter is state.
     """
     use_rocksdb_state(spark)
+    ship_package(spark)
     lines = (
         spark.readStream.schema("line_id bigint, file_name string, line_no int, line string")
         .option("pathGlobFilter", "word_lines*.parquet")
@@ -445,6 +449,7 @@ def run_pattern_match(spark, source, rules_source, out, max_files=None, trigger_
     Matches are appended per batch id.
     """
     use_rocksdb_state(spark)
+    ship_package(spark)
     actions = stream_table(spark, source, "user_actions", max_files).select("action_seq", "user_id", "action", "ts_ms")
     pairs = actions.groupBy("user_id").transformWithStateInPandas(
         statefulProcessor=P.PreviousAction(),
@@ -530,6 +535,7 @@ def run_delayed_followup(spark, source, out, delay_ms=5000, max_files=None, trig
     trigger; ``run_s`` stops it after that many seconds (None: keep running).
     """
     use_rocksdb_state(spark)
+    ship_package(spark)
     views = _views(spark, source, max_files).select("seq", "user_name")
     notices = views.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=P.DelayedFollowup(delay_ms),
@@ -551,6 +557,7 @@ def run_previous_event_ttl(spark, source, out, ttl_ms=3_600_000, max_files=None,
     """Previous-click lookup per user whose state expires after ``ttl_ms`` of
     processing time without access."""
     use_rocksdb_state(spark)
+    ship_package(spark)
     views = _views(spark, source, max_files).select("seq", "user_name", "url", "ts_ms", "recv_ms")
     paired = views.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=P.PreviousEventTTL(ttl_ms),
@@ -575,6 +582,7 @@ def run_periodic_user_pv(spark, source, out, period_ms=10_000, delay="0 seconds"
     sees them; ``delay`` sets how much disorder is tolerated.
     """
     use_rocksdb_state(spark)
+    ship_package(spark)
     views = (
         _views(spark, source, max_files)
         .select("seq", "user_name", "ts_ms", "recv_ms", event_ts("ts_ms").alias("event_ts"))
@@ -735,6 +743,7 @@ def run_keyed_state_trace(spark, source, out, max_files=None, trigger_s=None):
     from clickflow.operators.running import global_
 
     use_rocksdb_state(spark)
+    ship_package(spark)
     views = _views(spark, source, max_files).select("seq", "user_name", "url", "ts_ms", "recv_ms")
     traced = views.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=P.KeyedStateTrace(),
