@@ -73,16 +73,16 @@ def most_active_user(spark: SparkSession, folder: str) -> DataFrame:
 
     On a tie the user who reached that count most recently leads: the leader
     is the largest (running count, recv_ms, seq) seen so far. Two scans: the
-    per-user running count, then a global running maximum. The global scan's
-    per-bucket leaders come from the per-user bucket summaries (a user's
+    per-user running count, then a global running maximum. One aggregation
+    per (user, bucket) yields both the count and the last arrival; the
+    global scan's per-bucket leaders come from those summaries (a user's
     best row in a bucket is its last one there), so the rows are not
     aggregated a second time.
     """
     views = bucketed(page_views(spark, folder).select("seq", "user_name", "recv_ms"))
     count = prefix.running_count("n")
-    per_user = prefix.summarise(views, ["user_name"], [count]).join(
-        views.groupBy("user_name", BUCKET).agg(F.max(F.struct("recv_ms", "seq")).alias("_last")),
-        ["user_name", BUCKET],
+    per_user = views.groupBy("user_name", BUCKET).agg(
+        count.bucket.alias("_b_n"), F.max(F.struct("recv_ms", "seq")).alias("_last")
     )
     counted = keyed(views, [count], summary=per_user.drop("_last"))
     before = Window.partitionBy("user_name").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, 0)
