@@ -32,6 +32,7 @@ from clickflow.sources.tables import read_table, stream_table
 from clickflow.streaming import processors as P
 from clickflow.streaming.runner import (
     drain,
+    kept,
     read_batches,
     read_latest_batch,
     use_rocksdb_state,
@@ -626,36 +627,37 @@ def run_union_watermark(spark, source, out, max_files=None, trigger_s=None):
     seen_table = f"{out}/seen"
     lowest = -(2**63)
 
-    def report(batch: DataFrame, batch_id: int) -> None:
+    def report(merged_batch: DataFrame, batch_id: int) -> None:
         seen = read_latest_batch(spark, seen_table, before=batch_id)
-        first = batch.agg(F.min("recv_ms")).first()[0]
-        seeds = []
-        if seen is not None and first is not None:
-            row = seen.first()
-            for i, (name, value) in enumerate((("edge-a", row.a), ("edge-b", row.b))):
-                if value is not None:
-                    seeds.append((lowest + i, name, int(value), first, True))
-        seed_df = spark.createDataFrame(
-            seeds, "seq bigint, stream string, ts_ms bigint, recv_ms bigint, _seed boolean"
-        )
-        rows = batch.withColumn("_seed", F.lit(False)).unionByName(seed_df)
-        scanned = global_(
-            rows,
-            [
-                prefix.running_max("_a", F.when(F.col("stream") == "edge-a", F.col("ts_ms")), inclusive=False),
-                prefix.running_max("_b", F.when(F.col("stream") == "edge-b", F.col("ts_ms")), inclusive=False),
-            ],
-        )
-        both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
-        out_rows = scanned.where(~F.col("_seed")).select(
-            "seq", "stream", "ts_ms", F.when(both, F.least("_a", "_b") - F.lit(1)).alias("union_wm_ms")
-        )
-        write_batch(out_rows, f"{out}/table", batch_id)
-        totals = rows.agg(
-            F.max(F.when(F.col("stream") == "edge-a", F.col("ts_ms"))).alias("a"),
-            F.max(F.when(F.col("stream") == "edge-b", F.col("ts_ms"))).alias("b"),
-        )
-        write_batch(totals, seen_table, batch_id)
+        with kept(merged_batch) as batch:
+            first = batch.agg(F.min("recv_ms")).first()[0]
+            seeds = []
+            if seen is not None and first is not None:
+                row = seen.first()
+                for i, (name, value) in enumerate((("edge-a", row.a), ("edge-b", row.b))):
+                    if value is not None:
+                        seeds.append((lowest + i, name, int(value), first, True))
+            seed_df = spark.createDataFrame(
+                seeds, "seq bigint, stream string, ts_ms bigint, recv_ms bigint, _seed boolean"
+            )
+            rows = batch.withColumn("_seed", F.lit(False)).unionByName(seed_df)
+            scanned = global_(
+                rows,
+                [
+                    prefix.running_max("_a", F.when(F.col("stream") == "edge-a", F.col("ts_ms")), inclusive=False),
+                    prefix.running_max("_b", F.when(F.col("stream") == "edge-b", F.col("ts_ms")), inclusive=False),
+                ],
+            )
+            both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
+            out_rows = scanned.where(~F.col("_seed")).select(
+                "seq", "stream", "ts_ms", F.when(both, F.least("_a", "_b") - F.lit(1)).alias("union_wm_ms")
+            )
+            write_batch(out_rows, f"{out}/table", batch_id)
+            totals = rows.agg(
+                F.max(F.when(F.col("stream") == "edge-a", F.col("ts_ms"))).alias("a"),
+                F.max(F.when(F.col("stream") == "edge-b", F.col("ts_ms"))).alias("b"),
+            )
+            write_batch(totals, seen_table, batch_id)
 
     writer = merged.writeStream.foreachBatch(report)
     return _finish(writer, out, trigger_s)
@@ -756,14 +758,15 @@ def run_keyed_state_trace(spark, source, out, max_files=None, trigger_s=None):
     )
     totals = f"{out}/totals"
 
-    def number(batch: DataFrame, batch_id: int) -> None:
+    def number(traced_batch: DataFrame, batch_id: int) -> None:
         previous = read_latest_batch(spark, totals, before=batch_id)
         offset = previous.first().n if previous is not None else 0
-        numbered = global_(batch, [prefix.running_count("_i")]).withColumn(
-            "global_count", F.col("_i") + F.lit(offset)
-        )
-        write_batch(numbered.select(*TRACE_COLUMNS), f"{out}/table", batch_id)
-        write_batch(batch.agg((F.count(F.lit(1)) + F.lit(offset)).alias("n")), totals, batch_id)
+        with kept(traced_batch) as batch:
+            numbered = global_(batch, [prefix.running_count("_i")]).withColumn(
+                "global_count", F.col("_i") + F.lit(offset)
+            )
+            write_batch(numbered.select(*TRACE_COLUMNS), f"{out}/table", batch_id)
+            write_batch(batch.agg((F.count(F.lit(1)) + F.lit(offset)).alias("n")), totals, batch_id)
 
     writer = traced.writeStream.foreachBatch(number)
     return _finish(writer, out, trigger_s)

@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -65,6 +68,21 @@ def wait_caught_up(query, timeout_s: int = DEFAULT_TIMEOUT_S, poll_s: float = 0.
     raise TimeoutError(f"streaming query {query.id} did not catch up within {timeout_s}s")
 
 
+@contextmanager
+def kept(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch's rows while one ``foreachBatch`` call reads them
+    several times, so the stateful operators above it run once per batch.
+
+    Blocks lost with an executor are recomputed from the batch's lineage,
+    which replays the same state version.
+    """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows to a new attempt folder of its batch."""
     df.write.mode("errorifexists").parquet(f"{table}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
