@@ -57,3 +57,23 @@ def test_scan_equals_fold(spark, clicks, target):
         for r in both.collect()
     }
     assert got == fold(rows)
+
+
+def test_hot_user_is_spread_over_buckets(spark):
+    """A user holding a third of the rows is scanned by many small windows."""
+    # Made-up clicks: user "hot" has every third row, spread over arrival time.
+    n = 3000
+    rows = [(i, "hot" if i % 3 == 0 else f"u{i % 97}", i // 2) for i in range(n)]
+    df = spark.createDataFrame(rows, "seq long, user_name string, recv_ms long")
+    target = 100
+    bucketed = with_arrival_bucket(df, "recv_ms", target_rows=target, fewest=2)
+    hot = bucketed.where(F.col("user_name") == "hot").groupBy(prefix.BUCKET).count()
+    sizes = [r["count"] for r in hot.collect()]
+    assert sum(sizes) == n // 3
+    # Each (user, bucket) window holds about a bucket's share of the rows, not
+    # the user's whole history.
+    assert len(sizes) >= n // target - 1
+    assert max(sizes) <= 2 * target
+    counted = keyed(bucketed, [prefix.running_count("n")])
+    got = counted.where(F.col("user_name") == "hot").agg(F.max("n"), F.count(F.lit(1))).first()
+    assert tuple(got) == (n // 3, n // 3)
