@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
 import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 ROWS_PER_BUCKET_KEY = "clickflow.scan.rowsPerBucket"
@@ -45,37 +47,58 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/clickflow/{job}/{uuid.uuid4().hex}"
 
 
+def _package_zip() -> bytes:
+    """This package's modules as zip bytes, paths relative to its parent."""
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    return buf.getvalue()
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a file through Hadoop's file system, so any shared store works."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(target, False)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``'s executors.
 
     Python-side operators (stateful streaming processors, per-task Arrow
     functions) are pickled by reference to their module, so each executor must
     be able to import ``clickflow``. The package is zipped once per Spark
-    application and handed to ``addPyFile``, which distributes it to every
-    executor, including ones that join later. Set ``clickflow.shipPackage`` to
-    ``false`` where the package is installed on the executors already.
+    application into the shared work folder and handed to ``addPyFile``,
+    which distributes it to every executor, including ones that join later.
+    Set ``clickflow.shipPackage`` to ``false`` where the package is installed
+    on the executors already.
     """
     if spark.conf.get(SHIP_PACKAGE_KEY, "true").lower() == "false":
         return
-    app = spark.sparkContext.applicationId
-    if app in _shipped_to:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="clickflow-pkg-"), "clickflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, dirs, files in os.walk(package_dir):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(root, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc = spark.sparkContext
+    if sc.applicationId in _shipped_to:
+        return
+    archive = f"{run_dir(spark, 'package')}/clickflow.zip"
+    _write_bytes(spark, archive, _package_zip())
     sc.addPyFile(archive)
     # The driver-side Python process of a stateful streaming operator reads
-    # the search path from the functions' environment, not from addPyFile.
+    # its search path from the functions' environment, not from addPyFile;
+    # addPyFile keeps a copy in the driver's SparkFiles folder.
+    local = os.path.join(SparkFiles.getRootDirectory(), "clickflow.zip")
     path = sc.environment.get("PYTHONPATH")
-    sc.environment["PYTHONPATH"] = f"{archive}{os.pathsep}{path}" if path else archive
-    _shipped_to.add(app)
+    sc.environment["PYTHONPATH"] = f"{local}{os.pathsep}{path}" if path else local
+    _shipped_to.add(sc.applicationId)
 
 
 def rows_per_bucket(spark: SparkSession) -> int:
