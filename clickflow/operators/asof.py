@@ -7,8 +7,10 @@ replaces an earlier one and a tie on ``valid_from`` goes to the larger id.
 Two exact plans:
 
 * a small rules table (its row count checked against ``broadcast_limit``)
-  becomes half-open validity intervals and is broadcast into a range join,
-  so the large side is never shuffled;
+  becomes half-open validity intervals, listed under the time buckets they
+  cover, and is broadcast into a hash join on the bucket with the range as
+  a residual test, so the large side is never shuffled and each row meets
+  only the intervals of its bucket;
 * a large rules table is merged with the rows into one timeline, and a
   skew-safe prefix maximum (:mod:`clickflow.operators.prefix`) carries the
   latest rule forward to every row.
@@ -18,13 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.operators import prefix
 from clickflow.operators.running import global_
 
 BROADCAST_LIMIT = 1000
+# Up to this many rules, each row is simply tested against every broadcast
+# interval; beyond it the intervals are bucketed by time for a hash join.
+NESTED_LOOP_LIMIT = 16
 
 
 def rule_intervals(rules: DataFrame, start: str, rule_id: str) -> DataFrame:
@@ -46,22 +51,71 @@ def rule_in_force(
     rule_id: str = "rule_id",
     row_id: str | None = None,
     broadcast_limit: int = BROADCAST_LIMIT,
+    nested_loop_limit: int = NESTED_LOOP_LIMIT,
 ) -> DataFrame:
     """``rows`` plus ``rule_id`` and ``payload`` columns of the rule in force
     at each row's ``time`` (all null before the first rule).
 
     ``row_id`` (a unique column of ``rows``) orders rows of equal time in the
-    timeline plan; it does not change the result.
+    timeline plan; it does not change the result. ``broadcast_limit`` and
+    ``nested_loop_limit`` choose the plan by the number of rules.
     """
     wanted = [rule_id, *payload]
-    if rules.count() <= broadcast_limit:
+    n_rules = rules.count()
+    if n_rules <= broadcast_limit:
         intervals = rule_intervals(rules.select(start, *wanted), start, rule_id)
-        cond = (F.col(time) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
-        joined = rows.join(F.broadcast(intervals), cond, "left")
-        return joined.drop("_from", "_to", start)
+        if n_rules <= nested_loop_limit:
+            cond = (F.col(time) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
+            return rows.join(F.broadcast(intervals), cond, "left").drop("_from", "_to", start)
+        return _bucketed_range_join(rows, intervals, time).drop(start)
     return _timeline_in_force(rows, rules, time, wanted, start, rule_id, row_id)
 
 
+# Time buckets per rule in the broadcast range join: the intervals table
+# grows to at most (BUCKETS_PER_RULE + 1) rows per rule plus one.
+BUCKETS_PER_RULE = 4
+
+
+def _time_bucket(t: Column, lo: int, width: int, last: int) -> Column:
+    """Bucket of time ``t``: -1 before ``lo``, then ``width``-wide steps up to ``last``.
+
+    Decimal arithmetic, so no time value can overflow.
+    """
+    steps = F.floor((t.cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")) / F.lit(width))
+    return F.when(t < F.lit(lo), F.lit(-1)).otherwise(F.least(steps, F.lit(last))).cast("bigint")
+
+
+def _bucketed_range_join(rows: DataFrame, intervals: DataFrame, time: str) -> DataFrame:
+    """Left join each row to the interval ``[_from, _to)`` holding its time.
+
+    The intervals are disjoint. Each is listed under every time bucket it
+    overlaps, so the join is a broadcast hash join on the row's bucket with
+    the range test as a residual condition: a row meets the one or few
+    intervals of its bucket instead of every interval.
+    """
+    lo, hi, n = intervals.agg(F.min("_from"), F.max("_from"), F.count(F.lit(1))).first()
+    if not n:
+        cond = (F.col(time) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
+        return rows.join(F.broadcast(intervals), cond, "left").drop("_from", "_to")
+    last = BUCKETS_PER_RULE * n
+    width = max(1, -(-(hi - lo + 1) // last))
+    first_bucket = _time_bucket(F.col("_from"), lo, width, last)
+    last_bucket = F.when(F.col("_to").isNull(), F.lit(last).cast("bigint")).otherwise(
+        _time_bucket(F.col("_to") - F.lit(1), lo, width, last)
+    )
+    covered = F.when(
+        F.col("_to").isNull() | (F.col("_to") > F.col("_from")), F.sequence(first_bucket, last_bucket)
+    ).otherwise(F.array().cast("array<bigint>"))
+    listed = intervals.select("*", F.explode(covered).alias("_rb"))
+    keyed_rows = rows.withColumn("_tb", _time_bucket(F.col(time), lo, width, last))
+    cond = (
+        (F.col("_tb") == F.col("_rb"))
+        & (F.col(time) >= F.col("_from"))
+        & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
+    )
+    return keyed_rows.join(F.broadcast(listed), cond, "left").drop("_tb", "_rb", "_from", "_to")
+
+
 def _timeline_in_force(rows, rules, time, wanted, start, rule_id, row_id):
     rule_struct = F.struct(F.col(start).alias("_s"), *[F.col(c) for c in wanted])
     tie = F.col(row_id) if row_id else F.lit(0).cast("bigint")

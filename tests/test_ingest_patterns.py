@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from clickflow.plans import ingest as I
 from clickflow.plans import patterns as P
@@ -86,3 +88,36 @@ def test_clean_ingest_rerun_leaves_the_same_table(spark, odd_dir, tmp_path):
     parsed_valid = I.parse_click_lines(spark, odd_dir)
     assert kept <= parsed_valid.count()
     assert I.read_versioned(spark, quarantine).count() > 0
+
+
+def _brute_in_force(rules, t):
+    """The rule with the largest (start, id) among those starting at or before t."""
+    if t is None:
+        return None
+    live = [r for r in rules if r[1] <= t]
+    return max(live, key=lambda r: (r[1], r[0]))[0] if live else None
+
+
+# Made-up rule starts and action times: ties, extremes of the long range and nulls.
+EDGE = st.sampled_from([-(2**63), -1, 0, 1, 2**62, 2**63 - 1])
+TIMES = st.one_of(st.none(), st.integers(min_value=-30, max_value=30), EDGE)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    starts=st.lists(st.one_of(st.integers(min_value=-20, max_value=20), EDGE), min_size=0, max_size=12),
+    times=st.lists(TIMES, min_size=1, max_size=30),
+)
+def test_bucketed_rule_join_equals_brute_force(spark, starts, times):
+    from clickflow.operators.asof import rule_in_force
+
+    rules = [(i + 1, s, f"a{i}") for i, s in enumerate(starts)]
+    rules_df = spark.createDataFrame(rules, "rule_id long, valid_from_ms long, action1 string")
+    rows_df = spark.createDataFrame(list(enumerate(times)), "action_seq long, ts_ms long")
+    expected = {i: _brute_in_force(rules, t) for i, t in enumerate(times)}
+    for loop_limit in (0, 1000):
+        got = rule_in_force(
+            rows_df, rules_df, "ts_ms", ["action1"], row_id="action_seq", nested_loop_limit=loop_limit
+        ).collect()
+        assert len(got) == len(times)
+        assert {r.action_seq: r.rule_id for r in got} == expected
