@@ -137,12 +137,24 @@ def stream_every_nth_average(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select("user_name", "n", "seq", "avg_ts_ms")
 
 
-def run_dedupe_views(spark, source, out, max_files=None, trigger_s=None):
-    """Pass on only the first delivery of each client event id."""
+# Hash buckets of event ids for the streaming de-duplication. The state is
+# keyed by bucket, so the number must stay the same for a checkpoint.
+DEDUPE_KEY_BUCKETS = 256
+
+
+def run_dedupe_views(spark, source, out, max_files=None, trigger_s=None, key_buckets=DEDUPE_KEY_BUCKETS):
+    """Pass on only the first delivery of each client event id.
+
+    Seen ids are kept in map state under ``key_buckets`` hash buckets of the
+    id, so per-key processing costs are paid per bucket and micro-batch, not
+    per event; ``key_buckets`` also bounds the parallelism of the stateful
+    stage and must not change for a checkpoint.
+    """
     use_rocksdb_state(spark)
     ship_package(spark)
     views = _views(spark, source, max_files).select(*VIEW_COLUMNS)
-    firsts = views.groupBy("event_uid").transformWithStateInPandas(
+    bucket = F.pmod(F.xxhash64("event_uid"), F.lit(key_buckets)).alias("_id_bucket")
+    firsts = views.select(bucket, *VIEW_COLUMNS).groupBy("_id_bucket").transformWithStateInPandas(
         statefulProcessor=P.FirstDelivery(VIEW_COLUMNS),
         outputStructType=", ".join(f"{f.name} {f.dataType.simpleString()}" for f in views.schema.fields),
         outputMode="Append",
