@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.asof import rule_in_force as attach_rule
@@ -94,13 +94,30 @@ def _run_processing_time(writer, out: str, trigger_s: int | None, linger_s: floa
 
 # --------------------------------------------------------------------------- per-row keyed state
 
+# Hash buckets of a key for stateful processors that keep per-key state in a
+# map. The Python state runner has a fixed cost per grouping key and
+# micro-batch; grouping by bucket pays it once per bucket instead of once per
+# user, word or event id. The state is keyed by bucket, so the number must
+# stay the same for a checkpoint; it also bounds the parallelism of the
+# stateful stage, so a large deployment starting a new checkpoint raises it.
+KEY_BUCKETS = 256
 
-def run_running_user_count(spark, source, out, max_files=None, trigger_s=None):
-    """Per-user running click counts, one output row per input click."""
+
+def _key_bucket(df: DataFrame, column: str, key_buckets: int | None) -> GroupedData:
+    """``df`` grouped by a hash bucket of ``column``."""
+    n = key_buckets or KEY_BUCKETS
+    return df.withColumn("_key_bucket", F.pmod(F.xxhash64(column), F.lit(n))).groupBy("_key_bucket")
+
+
+def run_running_user_count(spark, source, out, max_files=None, trigger_s=None, key_buckets=None):
+    """Per-user running click counts, one output row per input click.
+
+    Counters live in map state under hash buckets of the user name (see
+    :func:`_key_bucket`)."""
     use_rocksdb_state(spark)
     ship_package(spark)
     views = _views(spark, source, max_files).select("seq", "user_name", "recv_ms")
-    counted = views.groupBy("user_name").transformWithStateInPandas(
+    counted = _key_bucket(views, "user_name", key_buckets).transformWithStateInPandas(
         statefulProcessor=P.RunningCount("user_name", ["recv_ms", "seq"], ["seq"]),
         outputStructType="seq bigint, user_name string, running_count bigint",
         outputMode="Append",
@@ -137,24 +154,19 @@ def stream_every_nth_average(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select("user_name", "n", "seq", "avg_ts_ms")
 
 
-# Hash buckets of event ids for the streaming de-duplication. The state is
-# keyed by bucket, so the number must stay the same for a checkpoint.
-DEDUPE_KEY_BUCKETS = 256
 
 
-def run_dedupe_views(spark, source, out, max_files=None, trigger_s=None, key_buckets=DEDUPE_KEY_BUCKETS):
+def run_dedupe_views(spark, source, out, max_files=None, trigger_s=None, key_buckets=None):
     """Pass on only the first delivery of each client event id.
 
-    Seen ids are kept in map state under ``key_buckets`` hash buckets of the
-    id, so per-key processing costs are paid per bucket and micro-batch, not
-    per event; ``key_buckets`` also bounds the parallelism of the stateful
-    stage and must not change for a checkpoint.
+    Seen ids are kept in map state under hash buckets of the id (see
+    :func:`_key_bucket`), so per-key costs are paid per bucket and
+    micro-batch, not per event.
     """
     use_rocksdb_state(spark)
     ship_package(spark)
     views = _views(spark, source, max_files).select(*VIEW_COLUMNS)
-    bucket = F.pmod(F.xxhash64("event_uid"), F.lit(key_buckets)).alias("_id_bucket")
-    firsts = views.select(bucket, *VIEW_COLUMNS).groupBy("_id_bucket").transformWithStateInPandas(
+    firsts = _key_bucket(views, "event_uid", key_buckets).transformWithStateInPandas(
         statefulProcessor=P.FirstDelivery(VIEW_COLUMNS),
         outputStructType=", ".join(f"{f.name} {f.dataType.simpleString()}" for f in views.schema.fields),
         outputMode="Append",
@@ -170,11 +182,12 @@ def stream_dedupe_views(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select(*VIEW_COLUMNS)
 
 
-def run_word_count(spark, source, out, max_files=None, trigger_s=None):
+def run_word_count(spark, source, out, max_files=None, trigger_s=None, key_buckets=None):
     """Running token counts over text lines arriving as a stream.
 
     ``source`` holds Parquet files of ``line_id, line``. Tokens are split out
-    statelessly; only the per-word counter is state.
+    statelessly; only the per-word counter is state, kept in map state under
+    hash buckets of the word (see :func:`_key_bucket`).
     """
     use_rocksdb_state(spark)
     ship_package(spark)
@@ -187,7 +200,7 @@ def run_word_count(spark, source, out, max_files=None, trigger_s=None):
     tokens = lines.select("line_id", F.posexplode(tokenize("line")).alias("pos", "word")).select(
         "line_id", (F.col("pos") + 1).cast("int").alias("pos"), "word"
     )
-    counted = tokens.groupBy("word").transformWithStateInPandas(
+    counted = _key_bucket(tokens, "word", key_buckets).transformWithStateInPandas(
         statefulProcessor=P.RunningCount("word", ["line_id", "pos"], ["line_id", "pos"]),
         outputStructType="line_id bigint, pos int, word string, running_count bigint",
         outputMode="Append",
