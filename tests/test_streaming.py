@@ -210,3 +210,21 @@ def test_keyed_state_trace_stream(spark, small_dir, tmp_path):
     _, out = run_in_parts(spark, small_dir, "page_views", ARRIVAL, J.run_keyed_state_trace, tmp_path)
     got = read_batches(spark, f"{out}/table").select(*J.TRACE_COLUMNS)
     assert_same(spark_rows(got), duck_rows(duck(small_dir), R.KEYED_STATE_TRACE_SQL))
+
+
+def test_keyed_state_shares_few_buckets(spark, odd_dir, tmp_path):
+    """With two key buckets, many users, words and event ids share one group;
+    counts and seen ids are still kept per key across restarts."""
+    _, out = run_in_parts(
+        spark, odd_dir, "page_views", ARRIVAL, J.run_dedupe_views, tmp_path / "dedupe", key_buckets=2
+    )
+    got = spark.read.parquet(f"{out}/table").select(*J.VIEW_COLUMNS)
+    assert_same(spark_rows(got), duck_rows(duck(odd_dir), PR.DEDUPE_REDELIVERED_VIEWS_SQL))
+    _, out = run_in_parts(
+        spark, odd_dir, "page_views", ARRIVAL, J.run_running_user_count, tmp_path / "users", key_buckets=2
+    )
+    got = spark.read.parquet(f"{out}/table").select("seq", "user_name", "running_count")
+    assert_same(spark_rows(got), duck_rows(duck(odd_dir), R.RUNNING_USER_COUNT_SQL))
+    _, out = run_in_parts(spark, odd_dir, "word_lines", ["line_id"], J.run_word_count, tmp_path / "words", key_buckets=2)
+    got = spark.read.parquet(f"{out}/table").select("line_id", "pos", "word", "running_count")
+    assert_same(spark_rows(got), duck_rows(duck(odd_dir), WD.BOUNDED_STREAM_WORD_COUNT_SQL))
