@@ -326,11 +326,14 @@ def stream_user_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_top_n_users(spark, source, out, size_ms=3_600_000, n=3, max_files=None, trigger_s=None):
-    """Top users per event-time window, re-ranked and republished every batch.
+    """Top users per event-time window, kept current as clicks arrive.
 
     No row is dropped as late, so the counts per (window, user) are a
-    complete-mode aggregation; each batch ranks them with the same SQL as the
-    batch job and publishes the ranking in its own folder.
+    streaming aggregation in update mode: a batch sees only the counts it
+    changed. Counts never decrease, so a window's new top N lies within its
+    previous top N and the users whose counts just changed; only the windows
+    a batch touched are re-ranked, with the same SQL as the batch job, and
+    the whole ranking is published per batch id.
     """
     views = _views(spark, source, max_files).select("ts_ms", "user_name")
     start = (F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms))).alias("window_start_ms")
@@ -341,11 +344,30 @@ def run_top_n_users(spark, source, out, size_ms=3_600_000, n=3, max_files=None,
         " CAST(row_number() OVER (PARTITION BY window_start_ms ORDER BY clicks DESC, user_name) AS INT) AS rank"
         " FROM {counts}) WHERE rank <= " + str(int(n))
     )
+    table = f"{out}/ranking"
+    columns = ["window_start_ms", "rank", "user_name", "clicks"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.sparkSession.sql(sql, counts=batch), f"{out}/ranking", batch_id)
+        session = batch.sparkSession
+        changed = batch.select("window_start_ms", "user_name", "clicks")
+        previous = read_latest_batch(session, table, before=batch_id)
+        if previous is None:
+            write_batch(session.sql(sql, counts=changed), table, batch_id)
+            return
+        touched = changed.select("window_start_ms").distinct()
+        candidates = (
+            changed.unionByName(
+                previous.join(touched, "window_start_ms", "left_semi").select(
+                    "window_start_ms", "user_name", "clicks"
+                )
+            )
+            .groupBy("window_start_ms", "user_name")
+            .agg(F.max("clicks").alias("clicks"))
+        )
+        untouched = previous.join(touched, "window_start_ms", "left_anti").select(*columns)
+        write_batch(session.sql(sql, counts=candidates).select(*columns).unionByName(untouched), table, batch_id)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _finish(writer, out, trigger_s)
 
 
