@@ -105,6 +105,10 @@ def write_clean_clicks(lines: DataFrame, table: str, quarantine_table: str) -> s
     """
     clean, quarantine = clean_clicks(lines)
     version = f"{time.time_ns():020d}"
+    # Rebalance on the partition column before the partitioned write: tasks
+    # then hold few dates each (files per date stay few instead of one per
+    # task), and adaptive execution splits a date too large for one task.
+    clean = clean.hint("rebalance", "event_date")
     clean.write.mode("errorifexists").partitionBy("event_date").parquet(f"{table}/version={version}")
     quarantine.write.mode("errorifexists").parquet(f"{quarantine_table}/version={version}")
     return version
