@@ -58,12 +58,14 @@ def merge_daily(spark: SparkSession, views: DataFrame, table: ProfileTable) -> i
     date order; days already in the ledger are skipped. Returns days merged.
 
     The views are read once: one partial aggregation gives every day's
-    per-user profile, written to a staging table beside the profiles, and
-    the sequential merges then read only that small table.
+    per-user profile, rebalanced on the day and written to a staging table
+    beside the profiles (a few files per day), and the sequential merges
+    then read only their day of that small table.
     """
     day = F.floor(F.col("recv_ms") / F.lit(MS_PER_DAY)).cast("bigint").alias("day")
     staging = f"{table.path}/daily-{uuid.uuid4().hex}"
-    batch_profile(views.select("*", day), by=("day",)).write.mode("errorifexists").partitionBy("day").parquet(staging)
+    daily_profiles = batch_profile(views.select("*", day), by=("day",)).hint("rebalance", "day")
+    daily_profiles.write.mode("errorifexists").partitionBy("day").parquet(staging)
     daily = spark.read.parquet(staging)
     days = sorted(r.day for r in daily.select("day").distinct().collect())
     merged = 0
