@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.common import settled, table, with_running_total, word_count
+from clickflow.llm.common import WORD, settled, table, with_running_total, word_count
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 #: Words in one block of the mix.
@@ -92,6 +92,15 @@ def schedule(sources: DataFrame, block_words: int, cells: int = CELLS, chunk_row
     return kept.unionByName(short)
 
 
+def _numbered(docs: DataFrame, seed: int) -> DataFrame:
+    """Add the size of each document, its place in the shuffled order, and a number that tells equal rows apart."""
+    return (
+        docs.withColumn("size", word_count(F.col("text")))
+        .withColumn("_hash", F.xxhash64("doc_id", "source", "size", F.lit(seed)))
+        .withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("_hash", "source", "size")))
+    )
+
+
 def mix(
     docs: DataFrame,
     weights: Sequence[float],
@@ -103,8 +112,7 @@ def mix(
     """Mix ``docs`` (``doc_id``, ``source``, ``text``); return (documents, segments).
 
     Sources are placed by code point, null last, and weigh ``weights`` in turn.
-    Documents: ``doc_id``, ``copy`` (a number among rows with the same id and
-    size), ``size``, ``source_size``, ``target``, ``taken``. Segments, the mix
+    Documents: ``doc_id``, ``copy`` (a number among rows with the same id), ``size``, ``source_size``, ``target``, ``taken``. Segments, the mix
     itself: ``slot``, ``doc_id``, ``copy``, ``lap`` (0 for the first use), and
     the words ``[first_word, end_word)`` that the slot takes from the document.
 
@@ -112,13 +120,7 @@ def mix(
     ``doc_id`` are separate documents. An empty table gives empty results.
     The same input gives the same mix, whatever the partitions.
     """
-    by_id = Window.partitionBy("doc_id", "_hash").orderBy("source", "size")
-    sized = settled(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-        .withColumn("_hash", F.xxhash64("doc_id", "source", "size", F.lit(seed)))
-        .withColumn("copy", F.row_number().over(by_id)),
-        "mix-sizes",
-    )
+    sized = settled(_numbered(docs, seed).select("doc_id", "source", "size", "_hash", "copy"), "mix-sizes")
     placed = (
         sized.groupBy("source")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
@@ -151,19 +153,35 @@ def mix(
         "slot",
         "doc_id",
         "copy",
-        "_hash",
         "lap",
         (F.greatest(F.col("_from"), F.col("block") * block_words) - F.col("_from")).alias("first_word"),
         (F.least(F.col("_to"), (F.col("block") + 1) * block_words) - F.col("_from")).alias("end_word"),
     )
-    taken = segments.groupBy(F.col("_hash").alias("_h"), F.col("copy").alias("_c"), F.col("doc_id").alias("_d")).agg(
+    taken = segments.groupBy(F.col("copy").alias("_copy"), F.col("doc_id").alias("_id")).agg(
         F.sum(F.col("end_word") - F.col("first_word")).alias("taken")
     )
-    same = (F.col("_hash") == F.col("_h")) & (F.col("copy") == F.col("_c")) & F.col("doc_id").eqNullSafe(F.col("_d"))
+    same = (F.col("copy") == F.col("_copy")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     documents = streams.join(taken, same, "left").select(
         "doc_id", "copy", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
-    return documents, segments.drop("_hash")
+    return documents, segments
+
+
+def mixed_texts(docs: DataFrame, weights: Sequence[float], seed: int = 17) -> DataFrame:
+    """The documents of a mix, one row per use, with all columns of ``docs`` and ``lap`` and ``slot``.
+
+    ``slot`` is the first slot that takes words from this use; sorted by it, rows
+    are in the order of the mix. A text that a target cuts short holds only the
+    words that are taken, joined by spaces.
+    """
+    _, segments = mix(docs, weights, seed=seed)
+    uses = segments.groupBy("doc_id", "copy", "lap").agg(F.min("slot").alias("slot"), F.max("end_word").alias("end_word"))
+    key = F.struct("doc_id", "copy")
+    numbered = _numbered(docs.select("*"), seed).withColumn("_key", key)
+    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("end_word").cast("int"))
+    text = F.when(F.col("end_word") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("text"))
+    used = numbered.join(uses.select(key.alias("_key"), "lap", "slot", "end_word"), "_key").withColumn("text", text)
+    return used.select(*docs.columns, "lap", "slot")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

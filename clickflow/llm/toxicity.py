@@ -14,7 +14,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -141,6 +141,7 @@ def learn(texts: DataFrame) -> Lexicon:
             pa.schema({"term": pa.string(), "bad": pa.int64(), "good": pa.int64()}),
         )
 
+    ship_package(texts.sparkSession)
     choosing = texts.filter("part <> 0")
     sizes = dict(choosing.groupBy("toxic").count().collect())
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
@@ -219,33 +220,50 @@ def sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic", "part")
 
 
+def scorer(lexicon: Lexicon) -> Callable[[str | None], float]:
+    """A function that gives the score of a text."""
+    automaton, weights = lexicon.automaton(), lexicon.coefficients
+
+    def judge(text: str | None) -> float:
+        text = folded(text)
+        margin = sum(w * x for w, x in zip(weights, features(hits(automaton, text), text)))
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, margin))))
+
+    return judge
+
+
 def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``doc_id``, ``score`` between 0 and 1, and ``predicted``, 1 from a score of 0.5.
 
     Each row is scored by its whole text; null and empty texts get the score of
     a text without matches. Rows with the same id are scored each.
     """
-    constant, by_sum, by_share = lexicon.coefficients
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = lexicon.automaton()
+        judge = scorer(lexicon)
         for batch in batches:
-            scores = []
-            for text in batch.column("text").to_pylist():
-                text = folded(text)
-                one, total, share = features(hits(automaton, text), text)
-                margin = constant * one + by_sum * total + by_share * share
-                scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, margin)))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            scores = pa.array([judge(text) for text in batch.column("text").to_pylist()], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     ship_package(docs.sparkSession)
     found = docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def without_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The rows of ``docs`` whose text scores below 0.5, with all their columns."""
+    ship_package(docs.sparkSession)
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = scorer(lexicon)
+        for batch in batches:
+            yield batch.filter(pa.array([judge(t) < 0.5 for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(accepted, docs.schema)
+
+
 def learned_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     """The lexicon learned from the labelled documents that are not held out."""
-    ship_package(spark)
     labels = table(spark, folder, "labels").filter(~held_out("doc_id"))
     return learn(sample(table(spark, folder, "documents"), labels).persist())
 
