@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.common import settled, table
 from clickflow.llm.components import components
 from clickflow.llm.parts import (
-    ASKED, PART_BYTES, answered, flags, in_other_parts, in_parts, mixed, packed, text_bytes, windows,
+    ASKED, PART_BYTES, answered, distinct, flags, in_other_parts, in_parts, mixed, packed, text_bytes, windows,
 )
 from clickflow.llm.passages import word_bounds, word_hashes
 from clickflow.session import ship_package
@@ -58,7 +58,7 @@ def shingle_sets(table: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray, n
     sets = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         width = min(words, b - a)
-        sets.append(np.unique(windows(hashes[a:b], width) + np.uint64(width)) if width else hashes[:0])
+        sets.append(distinct(windows(hashes[a:b], width) + np.uint64(width)) if width else hashes[:0])
     sizes = np.array([len(s) for s in sets], np.int64)
     return ids, np.concatenate(sets) if sets else hashes[:0], np.concatenate([[0], np.cumsum(sizes)])
 
@@ -163,12 +163,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_byt
     profiles = settled(
         grouped.applyInArrow(profile, "part int, doc_id long, n_shingles long, set_a long, set_b long"), "shingle-sets"
     )
-    distinct = settled(
+    firsts_by_set = settled(
         profiles.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "part")).alias("first")),
         "distinct-sets",
     )
     # Only the first document of each set takes part; each part learns which of its documents those are.
-    firsts = distinct.groupBy("first.part").agg(
+    firsts = firsts_by_set.groupBy("first.part").agg(
         F.collect_list(F.struct(F.col("first.doc_id").alias("doc_id"), "set_a")).alias("firsts")
     )
 
@@ -189,12 +189,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_byt
         return ids[picked], sets, *shared_keys(every, sizes, classes)
 
     def ask(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
-        return packed(key[0].as_py(), np.unique(chosen(table, told)[2]), shards)
+        return packed(key[0].as_py(), distinct(chosen(table, told)[2]), shards)
 
     def candidates(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         ids, sets, keys, owners = chosen(table, told)
-        distinct, place, count = np.unique(keys, return_inverse=True, return_counts=True)
-        shared = (flags(distinct, told.filter(pa.compute.is_valid(told.column("shard"))), shards) | (count > 1))[place]
+        every, place, count = np.unique(keys, return_inverse=True, return_counts=True)
+        shared = (flags(every, told.filter(pa.compute.is_valid(told.column("shard"))), shards) | (count > 1))[place]
         keys, owners = keys[shared].view(np.int64), owners[shared]
         order = np.argsort(owners, kind="stable")
         bounds = np.searchsorted(owners[order], np.arange(len(ids) + 1))
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_byt
         return pa.table({"a": nodes[moved], "b": nodes[label[moved]]})
 
     links = components(tasks.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"))
-    groups = distinct.select("set_a", "set_b", F.col("first.doc_id").alias("node")).join(links, "node", "left")
+    groups = firsts_by_set.select("set_a", "set_b", F.col("first.doc_id").alias("node")).join(links, "node", "left")
     least = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     missing = F.lit(int(np.iinfo(np.int64).min))
     return profiles.join(groups, ["set_a", "set_b"], "left").select(

@@ -90,6 +90,12 @@ def unpacked(first: bytes, steps: bytes, width: int) -> np.ndarray:
     return np.cumsum(keys, dtype=np.uint64)
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
 def among(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
     """Which ``keys`` are in ``sorted_keys``."""
     if not len(sorted_keys):

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from clickflow.llm.common import table
 from clickflow.llm.parts import (
-    ASKED, PART_BYTES, answered, covered, flags, in_parts, mixed, packed, text_bytes, windows,
+    ASKED, PART_BYTES, answered, covered, distinct, flags, in_parts, mixed, packed, text_bytes, windows,
 )
 from clickflow.llm.suffixes import in_earlier_parts
 from clickflow.session import ship_package
@@ -82,7 +82,7 @@ def without_repeats(docs: DataFrame, width: int = EDGE_WORDS, part_bytes: int =
     result = T.StructType.fromDDL("doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        return packed(key[0].as_py(), np.unique(_edges(table, width)[-1]), shards)
+        return packed(key[0].as_py(), distinct(_edges(table, width)[-1]), shards)
 
     def remove(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         ids, data, begin, end, doc, at, hashes = _edges(table, width)

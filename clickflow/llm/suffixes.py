@@ -26,14 +26,17 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.common import table
 from clickflow.llm.parts import (
-    ASKED, PART_BYTES, among, answered, covered, flags, in_other_parts, in_parts, mixed, packed, text_bytes,
-    windows,
+    ASKED, PART_BYTES, among, answered, covered, distinct, flags, in_other_parts, in_parts, mixed, packed, text_bytes,
 )
 from clickflow.session import ship_package
 
 #: Bytes of the shortest match, and of an anchor within it.
 MATCH_BYTES = 50
 ANCHOR_BYTES = 32
+#: Places whose hashes are made at once.
+BLOCK = 32_768
+#: Random numbers for the 256 bytes, and odd factors by which a hash is multiplied before another is added.
+LETTERS, STEPS = mixed(np.arange(1, 257, dtype=np.uint64)), mixed(np.arange(1_001, 1_257, dtype=np.uint64)) | np.uint64(1)
 
 
 class SuffixIndex:
@@ -61,75 +64,98 @@ def in_earlier_parts(runs: list[np.ndarray]) -> Iterator[np.ndarray]:
     return (index.add(keys) for keys in runs)
 
 
+def scan(data: np.ndarray, width: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the ``width`` bytes from each place on, and one of the anchor among them.
+
+    The anchor is the substring of ``anchor`` bytes with the smallest hash; the
+    low six bits of its hash tell where it is. The text is read in blocks that
+    stay in the processor's cache.
+    """
+    places, reach = max(len(data) - width + 1, 0), width - anchor + 1
+    whole, best = np.empty(places, np.uint64), np.empty(places, np.uint64)
+    for start in range(0, places, BLOCK):
+        end = min(start + BLOCK, places)
+        grams, size = LETTERS[data[start : end + width - 1]], 1
+        while size < anchor:
+            # The two halves overlap where the anchor is not a power of two.
+            step = min(size, anchor - size)
+            grams = grams[:-step] * STEPS[step] + grams[step:]
+            size += step
+        n = end - start
+        whole[start:end] = mixed(grams[:n] * STEPS[0] + grams[reach - 1 : reach - 1 + n])
+        least = mixed(grams) & ~np.uint64(63)
+        least |= np.arange(start, start + len(least), dtype=np.uint64) & np.uint64(63)
+        size = 1
+        while size < reach:
+            step = min(size, reach - size)
+            least = np.minimum(least[:-step], least[step:])
+            size += step
+        best[start:end] = least
+    return whole, best
+
+
 class _Part:
     """The suffixes of one part, and what is known about them after each round."""
 
     def __init__(self, table: pa.Table, width: int, anchor: int) -> None:
         self.ids, self.data, self.starts = text_bytes(table)
         self.width = width
-        values = mixed(self.data.astype(np.uint64) + np.uint64(1))
+        #: Hashes of the suffixes' first bytes, by place.
+        self.suffixes, best = scan(self.data, width, anchor)
+        # A suffix counts if its first bytes end within its text.
+        change = np.zeros(len(self.data) + 2, np.int8)
         sizes = np.diff(self.starts)
-        doc = np.repeat(np.arange(len(sizes), dtype=np.int32), np.maximum(sizes - width + 1, 0))
-        first = np.repeat(self.starts[:-1], np.maximum(sizes - width + 1, 0))
-        place = np.arange(len(doc)) - np.searchsorted(doc, np.arange(len(sizes)))[doc] if len(doc) else first
-        #: First byte of every suffix of full width within its text, and its document.
-        self.at, self.doc = first + place, doc
-        grams, reach = windows(values, anchor), width - anchor + 1
-        # The low bits hold the place, so the smallest value in reach of a suffix also says where it is.
-        tagged, size = (grams & ~np.uint64(63)) | (np.arange(len(grams), dtype=np.uint64) & np.uint64(63)), 1
-        while size * 2 <= reach:
-            tagged, size = np.minimum(tagged[: len(tagged) - size], tagged[size:]), size * 2
-        if len(self.at):
-            best = np.minimum(tagged[self.at], tagged[self.at + reach - size])
-            anchors = self.at + ((best - self.at.astype(np.uint64)) & np.uint64(63)).astype(np.int64)
-            new = np.r_[True, (anchors[1:] != anchors[:-1]) | (self.doc[1:] != self.doc[:-1])]
-        else:
-            anchors, new = self.at, np.zeros(0, bool)
-        #: Consecutive suffixes with one anchor are a stretch: its first suffix, and their number.
-        self.head = np.flatnonzero(new)
-        self.length = np.diff(np.append(self.head, len(self.at)))
-        self.anchors, self.owner = grams[anchors[self.head]] >> np.uint64(16) << np.uint64(16), self.doc[self.head]
-        self.suffixes = windows(values, width)
+        some = sizes >= width
+        change[self.starts[:-1][some]] += 1
+        change[self.starts[1:][some] - width + 1] -= 1
+        inside = np.cumsum(change[: len(best) + 1], dtype=np.int8).astype(bool)[: len(best)]
+        # Consecutive suffixes with one anchor are a stretch: its first suffix, and their number.
+        new = np.ones(len(best) + 1, bool)
+        np.not_equal(best[1:], best[:-1], out=new[1:-1])
+        new[1:-1] |= inside[1:] != inside[:-1]
+        bounds = np.flatnonzero(new)
+        counts = inside[bounds[:-1]] if len(best) else np.zeros(0, bool)
+        self.head, self.length = bounds[:-1][counts], np.diff(bounds)[counts]
+        self.anchors = best[self.head] & ~np.uint64(0xFFFF)
+        self.owner = self._documents(self.head)
+
+    def _documents(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places, side="right") - 1
 
     def shared_here(self, keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct keys, the place of each key among them, and its smallest document."""
-        distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        return distinct, place, self.ids[owner[first]] if len(first) else first
+        every, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        return every, place, self.ids[owner[first]] if len(first) else first
 
     def anchor_keys(self) -> np.ndarray:
-        return np.unique(self.anchors)
+        return distinct(self.anchors)
 
     def stretches(self, repeated: np.ndarray) -> np.ndarray:
         """Keep the stretches whose anchor another document has, and give a hash of each."""
         keys, place, least = self.shared_here(self.anchors, self.owner)
         most = np.full(len(keys), np.iinfo(np.int64).min)
         np.maximum.at(most, place, self.ids[self.owner])
-        self.kept = np.flatnonzero((repeated | (most > least))[place])
-        head, length = self.head[self.kept], self.length[self.kept]
-        # All suffixes of a stretch are those of its first and last, with the bytes between.
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.suffixes[self.at] * np.uint64(1), dtype=np.uint64)])
-        parts = total[head + length] - total[head]
-        self.whole = mixed(parts + mixed(self.suffixes[self.at[head]] + length.astype(np.uint64)))
-        return np.unique(self.whole)
+        kept = (repeated | (most > least))[place]
+        self.head, self.length, self.owner = self.head[kept], self.length[kept], self.owner[kept]
+        # The first and the last suffix of a stretch overlap, so together they hold all its bytes.
+        last = self.suffixes[self.head + self.length - 1]
+        self.whole = mixed(self.suffixes[self.head] + mixed(last + self.length.astype(np.uint64)))
+        return distinct(self.whole)
 
     def rest(self, earlier: np.ndarray) -> np.ndarray:
-        """Flag the suffixes of stretches that an earlier document has whole; give the distinct others."""
-        owner = self.owner[self.kept]
-        keys, place, least = self.shared_here(self.whole, owner)
-        known = earlier[place] | (self.ids[owner] > least[place])
-        head, length = self.head[self.kept], self.length[self.kept]
-        self.repeated = np.zeros(len(self.at), bool)
-        self.repeated[_ranges(head[known], length[known])] = True
-        self.open = _ranges(head[~known], length[~known])
-        self.open_keys = self.suffixes[self.at[self.open]]
-        return np.unique(self.open_keys)
+        """Set aside the stretches that an earlier document has whole; give the distinct suffixes of the others."""
+        _, place, least = self.shared_here(self.whole, self.owner)
+        known = earlier[place] | (self.ids[self.owner] > least[place])
+        self.repeated = _ranges(self.head[known], self.length[known])
+        self.open = _ranges(self.head[~known], self.length[~known])
+        self.open_owner = np.repeat(self.owner[~known], self.length[~known])
+        return distinct(self.suffixes[self.open])
 
     def matches(self, earlier: np.ndarray) -> np.ndarray:
         """First bytes of all suffixes that an earlier document has."""
-        owner = self.doc[self.open]
-        keys, place, least = self.shared_here(self.open_keys, owner)
-        self.repeated[self.open] = earlier[place] | (self.ids[owner] > least[place])
-        return self.at[self.repeated]
+        _, place, least = self.shared_here(self.suffixes[self.open], self.open_owner)
+        known = earlier[place] | (self.ids[self.open_owner] > least[place])
+        return np.concatenate([self.repeated, self.open[known]])
 
 
 def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -175,8 +201,8 @@ def without_repeats(
         gone = covered(at, width, len(part.data))
         rows = []
         for start, end in zip(part.starts[:-1].tolist(), part.starts[1:].tolist()):
-            some = gone[start:end]
-            left = part.data[start:end][~some].tobytes()
+            some, text = gone[start:end], part.data[start:end]
+            left = (text[~some] if some.any() else text).tobytes()
             spans = int(some[:1].sum()) + int((some[1:] & ~some[:-1]).sum())
             rows.append((end - start, int(some.sum()), spans, left, hashlib.sha256(left).hexdigest()))
         columns = list(zip(*rows)) or [()] * 5
