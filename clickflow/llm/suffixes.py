@@ -116,7 +116,8 @@ class _Part:
         bounds = np.flatnonzero(new)
         counts = inside[bounds[:-1]] if len(best) else np.zeros(0, bool)
         self.head, self.length = bounds[:-1][counts], np.diff(bounds)[counts]
-        self.anchors = best[self.head] & ~np.uint64(0xFFFF)
+        # Anchors have small hashes; mixed again, they spread evenly over the shards.
+        self.anchors = mixed(best[self.head] & ~np.uint64(63)) & ~np.uint64(0xFFFF)
         self.owner = self._documents(self.head)
 
     def _documents(self, places: np.ndarray) -> np.ndarray:
