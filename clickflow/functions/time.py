@@ -29,8 +29,8 @@ def window_start(ts_ms: Column | str, size_ms: int) -> Column:
 
 
 def utc_date(ts_ms: Column | str) -> Column:
-    """UTC calendar date of an epoch-millisecond instant."""
-    return F.date_from_unix_date(F.floor(_col(ts_ms) / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond instant; null where no date can hold it."""
+    return F.date_from_unix_date(F.floor(_col(ts_ms) / F.lit(MS_PER_DAY)).try_cast("int"))
 
 
 def utc_text(ts_ms: Column | str) -> Column:

@@ -30,38 +30,14 @@ def random_spread(df: DataFrame, n: int, row_id: str = "seq", seed: int = RANDOM
     return df.repartition(n, F.xxhash64(F.col(row_id), F.lit(seed)))
 
 
-def partition_keys(df: DataFrame, n: int) -> list[int]:
-    """For each partition p < n, an integer whose hash partitioning lands on p.
-
-    Spark hash-partitions by ``pmod(hash(key), n)``; a tiny search over
-    integers finds one representative key per partition.
-    """
-    spark = df.sparkSession
-    width = 64 * n + 64
-    found = (
-        spark.range(0, width)
-        .select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
-        .groupBy("p")
-        .agg(F.min("id").alias("id"))
-        .collect()
-    )
-    keys = {r.p: r.id for r in found}
-    missing = [p for p in range(n) if p not in keys]
-    if missing:
-        raise RuntimeError(f"no hash key found for partitions {missing}")
-    return [keys[p] for p in range(n)]
-
-
 def round_robin(df: DataFrame, n: int, order: str = "seq") -> DataFrame:
     """Deal rows to ``n`` partitions in turn: sizes differ by at most one.
 
     Rows are numbered 1..N in ``order`` by the skew-safe global scan; row i
-    goes to partition ``i mod n`` through a key chosen to hash there.
+    goes to partition ``i mod n``.
     """
     numbered = global_(df, [prefix.running_count("_i")], order=(order,))
-    keys = F.array(*[F.lit(k).cast("bigint") for k in partition_keys(df, n)])
-    target = F.get(keys, F.pmod(F.col("_i"), F.lit(n)).cast("int"))
-    return numbered.repartition(n, target).drop("_i", prefix.BUCKET)
+    return numbered.repartitionById(n, F.pmod(F.col("_i"), F.lit(n)).cast("int")).drop("_i", prefix.BUCKET)
 
 
 def rescale(df: DataFrame, source: int, target: int) -> DataFrame:

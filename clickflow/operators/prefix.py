@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -50,26 +51,26 @@ def with_arrival_bucket(
 ) -> DataFrame:
     """Add ``_bucket``: a non-decreasing function of ``order_value``.
 
-    The bucket width comes from the data: one small aggregation (min, max and
-    row count of ``order_value``) runs when the plan is built, and the
-    buckets are then plain arithmetic on literals. Equal ``order_value``
-    always share a bucket, which keeps ties together.
+    The limits come from the data: two small aggregations over
+    ``order_value`` run when the plan is built, a row count and approximate
+    quantiles, so buckets hold about equally many rows however the values are
+    spread. Equal ``order_value`` always share a bucket, which keeps ties
+    together; nulls share the first one.
     """
     spark = df.sparkSession
     target = target_rows or rows_per_bucket(spark)
     fewest = fewest or min_buckets(spark)
-    value = F.col(order_value) if isinstance(order_value, str) else order_value
-    lo, hi, n = (
-        df.select(value.cast("bigint").alias("_v"))
-        .agg(F.min("_v"), F.max("_v"), F.count(F.lit(1)))
-        .first()
-    )
-    if not n or lo is None:
+    value = (F.col(order_value) if isinstance(order_value, str) else order_value).cast("double")
+    n = df.select(value.alias("_v")).agg(F.count("_v")).first()[0]
+    buckets = min(MAX_BUCKETS, max(fewest, -(-n // target)), max(n, 1))
+    if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("bigint"))
-    buckets = min(MAX_BUCKETS, max(fewest, -(-n // target)), hi - lo + 1)
-    width = (hi - lo + 1) / buckets
-    bucket = F.floor((value.cast("bigint") - F.lit(lo)).cast("double") / F.lit(width)).cast("bigint")
-    return df.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
+    shares = [i / buckets for i in range(1, buckets)]
+    limits = df.select(value.alias("_v")).agg(F.percentile_approx("_v", shares, 20 * buckets)).first()[0]
+    splits = [float("-inf"), *sorted(set(limits)), float("inf")]
+    filled = df.withColumn("_v", F.coalesce(value, F.lit(float("-inf"))))
+    dealt = Bucketizer(splits=splits, inputCol="_v", outputCol="_at").transform(filled)
+    return dealt.withColumn(BUCKET, F.col("_at").cast("bigint")).drop("_v", "_at")
 
 
 @dataclass(frozen=True)

@@ -114,9 +114,16 @@ def write_clean_clicks(lines: DataFrame, table: str, quarantine_table: str) -> s
     return version
 
 
-def read_versioned(spark: SparkSession, table: str) -> DataFrame:
+# Stated because a version without any valid line has no file to take a schema from.
+CLEAN_SCHEMA = (
+    "line_id bigint, user_name string, url string, ts_ms bigint, ingest_ts timestamp, version string, event_date date"
+)
+
+
+def read_versioned(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """The newest version of a table written by :func:`write_clean_clicks`."""
-    df = spark.read.option("basePath", table).parquet(table)
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.option("basePath", table).parquet(table)
     newest = df.select(F.max("version")).first()[0]
     return df.where(F.col("version") == newest).drop("version")
 
@@ -135,7 +142,7 @@ def clean_click_ingest(spark: SparkSession, folder: str) -> DataFrame:
     event date, with a quarantine table of bad lines; returns the table."""
     out = run_dir(spark, "clean_click_ingest")
     write_clean_clicks(click_lines(spark, folder), f"{out}/clicks", f"{out}/quarantine")
-    table = read_versioned(spark, f"{out}/clicks")
+    table = read_versioned(spark, f"{out}/clicks", CLEAN_SCHEMA)
     return table.select("line_id", "user_name", "url", "ts_ms", "ingest_ts", "event_date")
 
 

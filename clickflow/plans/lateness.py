@@ -26,7 +26,7 @@ def page_views(spark: SparkSession, folder: str) -> DataFrame:
 def with_watermark_ms(df: DataFrame, delay_ms: int, order=("recv_ms", "seq"), ts: str = "ts_ms") -> DataFrame:
     """Add ``wm_ms`` and ``is_late`` for a watermark tolerating ``delay_ms`` of disorder."""
     seen = global_(df, [prefix.running_max("_seen", F.col(ts), inclusive=False)], order)
-    wm = F.col("_seen") - F.lit(delay_ms + 1)
+    wm = F.try_subtract(F.col("_seen"), F.lit(delay_ms + 1).cast("bigint"))
     return seen.withColumn("wm_ms", wm).withColumn(
         "is_late", F.coalesce(F.col(ts) <= F.col("wm_ms"), F.lit(False))
     ).drop("_seen")

@@ -152,6 +152,10 @@ SELECT '{SECOND_USER}', seq, user_name, url, ts_ms FROM page_views WHERE user_na
 """
 
 
+# Columns of written branches and routes, which may have no rows to take a schema from.
+CLICK_SCHEMA = "seq bigint, user_name string, url string, ts_ms bigint"
+
+
 def labelled_branches(views: DataFrame) -> DataFrame:
     user = F.col("user_name")
     return shape.branches(
@@ -166,7 +170,7 @@ def split_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     run folder, and the branches are returned as one table."""
     out = run_dir(spark, "split_by_filter")
     labelled_branches(page_views(spark, folder)).write.partitionBy("label").parquet(out)
-    return spark.read.parquet(out).select("label", "seq", "user_name", "url", "ts_ms")
+    return spark.read.schema(f"label string, {CLICK_SCHEMA}").parquet(out).select("label", "seq", "user_name", "url", "ts_ms")
 
 
 ROUTE_SIDE_OUTPUTS_SQL = f"""
@@ -194,7 +198,7 @@ def route_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
     run folder and returned together."""
     out = run_dir(spark, "route_side_outputs")
     write_side_outputs(spark, folder, out)
-    return spark.read.parquet(out).select("route", "seq", "user_name", "url", "ts_ms")
+    return spark.read.schema(f"route string, {CLICK_SCHEMA}").parquet(out).select("route", "seq", "user_name", "url", "ts_ms")
 
 
 UNION_ALL_STREAMS_SQL = "SELECT * FROM page_views"

@@ -95,30 +95,14 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a file stream with its fixed schema.
 
-    ``folder`` may hold several tables; only ``<name>.parquet`` files are
-    picked up, and any later file of that name is read as new input.
+    ``folder`` may hold several tables. Files called ``<name>*.parquet`` are
+    picked up, and so are the part files inside folders of such a name; any
+    later one is read as new input.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
-def stream_folder(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Read every Parquet file of ``folder`` as a stream of rows of ``schema``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

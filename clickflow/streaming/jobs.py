@@ -193,9 +193,8 @@ def run_word_count(spark, source, out, max_files=None, trigger_s=None, key_bucke
     ship_package(spark)
     lines = (
         spark.readStream.schema("line_id bigint, file_name string, line_no int, line string")
-        .option("pathGlobFilter", "word_lines*.parquet")
         .option("maxFilesPerTrigger", str(max_files) if max_files else "1000")
-        .parquet(source)
+        .parquet(f"{source}/word_lines*.parquet")
     )
     tokens = lines.select("line_id", F.posexplode(tokenize("line")).alias("pos", "word")).select(
         "line_id", (F.col("pos") + 1).cast("int").alias("pos"), "word"
@@ -391,7 +390,7 @@ def run_url_window_count(spark, source, control, out, size_ms=10_000, delay="2 s
     clicks = data.unionByName(marks).select("url", event_ts("ts_ms").alias("event_ts"))
     counted = (
         clicks.withWatermark("event_ts", delay)
-        .groupBy(F.window("event_ts", f"{size_ms // 1000} seconds"), "url")
+        .groupBy(F.window("event_ts", f"{size_ms} milliseconds"), "url")
         .agg(F.count(F.lit(1)).alias("views"))
         .select(
             F.unix_millis(F.col("window.start")).alias("window_start_ms"),
@@ -542,7 +541,7 @@ def run_window_join(spark, source, out, size_ms=5000, delay="0 seconds", max_fil
     """
     views = _views(spark, source, max_files).select("seq", "user_name", "ts_ms")
     actions = stream_table(spark, source, "user_actions", max_files).select("action_seq", "user_id", "action", "ts_ms")
-    seconds = f"{size_ms // 1000} seconds"
+    seconds = f"{size_ms} milliseconds"
     v = (
         views.withColumn("v_ts", event_ts("ts_ms"))
         .withWatermark("v_ts", delay)

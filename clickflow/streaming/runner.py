@@ -13,6 +13,7 @@ a batch replayed after a failure is read once and nothing is ever deleted.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Iterator
@@ -25,7 +26,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_TIMEOUT_S = 900
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -33,11 +33,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def drain(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Start ``writer`` with an ``availableNow`` trigger and wait for it to finish."""
+def drain(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
+    """Start ``writer`` with an ``availableNow`` trigger and wait for it to finish, however long, or ``timeout_s``."""
     query = writer.trigger(availableNow=True).start()
     try:
-        if not query.awaitTermination(timeout_s):
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query {query.name or query.id} still running after {timeout_s}s")
         error = query.exception()
         if error is not None:
@@ -46,7 +48,7 @@ def drain(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
         query.stop()
 
 
-def wait_caught_up(query, timeout_s: int = DEFAULT_TIMEOUT_S, poll_s: float = 0.5) -> None:
+def wait_caught_up(query, timeout_s: float | None = None, poll_s: float = 0.5) -> None:
     """Wait until ``query`` has committed every offset its sources offered.
 
     Unlike ``processAllAvailable`` this also returns for queries that keep
@@ -54,7 +56,7 @@ def wait_caught_up(query, timeout_s: int = DEFAULT_TIMEOUT_S, poll_s: float = 0.
     end offset with its latest offset in the progress reports (an empty
     batch reports no latest offset).
     """
-    deadline = time.monotonic() + timeout_s
+    deadline = math.inf if timeout_s is None else time.monotonic() + timeout_s
     while time.monotonic() < deadline:
         error = query.exception()
         if error is not None:

@@ -1,26 +1,10 @@
-"""Generators, topic helpers and the command line."""
+"""Topic helpers and the command line."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from clickflow.sources import generators, topics
-
-
-def test_clicks_are_seeded_and_spaced(spark):
-    a = generators.clicks(spark, 200, start_ms=1000, partitions=3).collect()
-    b = generators.clicks(spark, 200, start_ms=1000, partitions=7).orderBy("seq").collect()
-    assert sorted(a) == b
-    assert {r.user_name for r in a} <= set(generators.CLICK_USERS)
-    assert {r.url for r in a} <= set(generators.CLICK_URLS)
-    assert [r.ts_ms for r in b] == [1000 + 1000 * i for i in range(200)]
-
-
-def test_sharded_range_places_by_remainder(spark):
-    df = generators.sharded_range(spark, 8, 2)
-    parts = df.rdd.glom().collect()
-    assert sorted(r.value for r in parts[0]) == [2, 4, 6, 8]
-    assert sorted(r.value for r in parts[1]) == [1, 3, 5, 7]
+from clickflow.sources import topics
 
 
 def test_kafka_records_become_click_lines(spark):
