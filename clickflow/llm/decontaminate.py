@@ -132,19 +132,22 @@ def overlaps(
         F.sequence(F.lit(1), F.size("equal") - F.col("needed") + 1),
         lambda s: F.struct(
             F.aggregate(F.slice("equal", s, F.col("needed")), F.lit(0), lambda a, x: a + x).alias("equal"),
-            (-s).alias("start"),
+            s.alias("start"),
         ),
     )
-    first = F.greatest(F.col("place") - margin - F.col("best.start") - 1, F.lit(0))
+    # Of the comparisons with the most equal words, the first and the last bound the overlap.
+    first = F.array_min(F.filter("runs", lambda run: run["equal"] == F.col("best.equal")))["start"]
+    word = lambda start: F.greatest(F.col("place") - margin + start - 1, F.lit(0))
     return (
         hits.join(known, "code")
         .withColumn("equal", equal)
-        .withColumn("best", F.array_max(runs))
+        .withColumn("runs", runs)
+        .withColumn("best", F.array_max("runs"))
         .filter(F.col("best.equal") >= F.ceil(F.col("needed") * share))
         .groupBy("doc_id", "item_id")
         .agg(
-            F.min(first).alias("first_word"),
-            F.max(first + F.col("needed")).alias("end_word"),
+            F.min(word(first)).alias("first_word"),
+            F.max(word(F.col("best.start")) + F.col("needed")).alias("end_word"),
             F.max("best.equal").alias("equal_words"),
         )
     )

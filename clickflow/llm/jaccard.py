@@ -4,7 +4,7 @@ Two sets with a Jaccard similarity of at least ``t`` differ in few shingles, and
 the bound grows with their size. Small sets, whose bound is 0 or 1, list every
 subset with that many shingles left out: similar sets share one. Large sets are
 dealt by hash into more groups than can differ, and each group enters an
-inverted list: similar sets share a list. Which way a size class goes is decided
+inverted list: similar sets share several lists. Which way a size class goes is decided
 by the number of its subsets. Sets that share anything are compared in full.
 """
 
@@ -63,11 +63,15 @@ def shingle_sets(table: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray, n
     return ids, np.concatenate(sets) if sets else hashes[:0], np.concatenate([[0], np.cumsum(sizes)])
 
 
-def shared_keys(shingles: np.ndarray, bounds: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each set, and the number of the set: similar sets have a key in common."""
+def shared_keys(shingles: np.ndarray, bounds: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, ...]:
+    """Keys of all sets, the list that each key belongs to, and how many keys each list can spare.
+
+    Lists ``3 * i`` to ``3 * i + 2`` are those of set ``i``. Of two similar sets,
+    one list each has at least one more key in common than it can spare.
+    """
     sizes = np.diff(bounds)
     owner, spread = np.repeat(np.arange(len(sizes)), sizes), mixed(shingles + np.uint64(11))
-    keys, owners = [], []
+    keys, owners, spare = [], [], np.zeros(3 * len(sizes), np.int64)
     for step in (0, 1):
         number = classes.of(np.maximum(sizes, 1)) + step
         differing = np.array([classes.differing(n) for n in range(int(number.max(initial=0)) + 1)])
@@ -76,10 +80,10 @@ def shared_keys(shingles: np.ndarray, bounds: np.ndarray, classes: SizeClasses)
         np.add.at(total, owner, spread)
         small = (differing[number] <= 1) & (sizes < MOST_SUBSETS) & (sizes > 0)
         keys.append(mixed(total + salt)[small])
-        owners.append(np.flatnonzero(small))
+        owners.append(3 * np.flatnonzero(small) + step)
         some = small[owner] & (differing[number] == 1)[owner]
         keys.append(mixed(total[owner] - spread + salt[owner])[some])
-        owners.append(owner[some])
+        owners.append(3 * owner[some] + step)
         # One group more than can differ, and some to spare for those that stay empty.
         large = ~small & (sizes > 0)
         groups = np.where(large, differing[number] + 3 + differing[number] * 3 // 10, 0)
@@ -92,13 +96,29 @@ def shared_keys(shingles: np.ndarray, bounds: np.ndarray, classes: SizeClasses)
         group_owner = np.repeat(np.arange(len(sizes)), groups)
         place = (np.arange(offset[-1]) - offset[group_owner]).astype(np.uint64)
         keys.append(mixed(sums + mixed(place + salt[group_owner]))[filled])
-        owners.append(group_owner[filled])
+        owners.append(3 * group_owner[filled] + step)
         # Where so many groups are empty that similar sets might agree on empty ones only, all such sets share a key.
         empty = np.bincount(group_owner[~filled], minlength=len(sizes))
-        odd = large & (empty >= groups - differing[number])
+        agreeing = groups - differing[number] - empty
+        odd = large & (agreeing <= 0)
         keys.append(salt[odd])
-        owners.append(np.flatnonzero(odd))
-    return np.concatenate(keys), np.concatenate(owners)
+        owners.append(3 * np.flatnonzero(odd) + 2)
+        spare[step::3] = np.where(large, np.maximum(agreeing - 1, 0), 0)
+    return np.concatenate(keys), np.concatenate(owners), spare
+
+
+def without_spare(keys: np.ndarray, lists: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Drop as many keys of each list as it can spare, the largest first, from keys that some other set has.
+
+    All sets drop in one order, so similar sets still have a key in common, while
+    sets that only share a passage have too few common keys to keep any.
+    """
+    order = np.lexsort((keys, lists))
+    keys, lists = keys[order], lists[order]
+    counts = np.bincount(lists, minlength=len(spare))
+    rank = np.arange(len(lists)) - (np.cumsum(counts) - counts)[lists]
+    kept = rank < (counts - spare)[lists]
+    return keys[kept], lists[kept] // 3
 
 
 def linked(sets: list[np.ndarray], split: int, percent: int) -> np.ndarray:
@@ -192,14 +212,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_byt
         return packed(key[0].as_py(), distinct(chosen(table, told)[2]), shards)
 
     def candidates(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
-        ids, sets, keys, owners = chosen(table, told)
+        ids, sets, keys, lists, spare = chosen(table, told)
         every, place, count = np.unique(keys, return_inverse=True, return_counts=True)
         shared = (flags(every, told.filter(pa.compute.is_valid(told.column("shard"))), shards) | (count > 1))[place]
-        keys, owners = keys[shared].view(np.int64), owners[shared]
-        order = np.argsort(owners, kind="stable")
-        bounds = np.searchsorted(owners[order], np.arange(len(ids) + 1))
+        keys, owners = without_spare(keys[shared], lists[shared], spare)
+        bounds = np.searchsorted(owners, np.arange(len(ids) + 1))
         rows = [
-            (int(ids[i]), keys[order[a:b]], sets[i].tobytes())
+            (int(ids[i]), keys[a:b].view(np.int64), sets[i].tobytes())
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))
             if b > a
         ]
