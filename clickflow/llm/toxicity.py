@@ -82,9 +82,9 @@ class Lexicon:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.weights.items():
-            found.add_word(f" {term}", (len(term), weight))
+            found.add_word(f" {term}", (len(term) - 1, weight))
         for phrase, start in self.exceptions.items():
-            found.add_word(f" {phrase} ", (len(phrase) + 1 - start, None))
+            found.add_word(f" {phrase} ", (len(phrase) - start, None))
         if not len(found):
             found.add_word("\0", (0, 0.0))
         found.make_automaton()
@@ -193,7 +193,7 @@ def learn(texts: DataFrame) -> Lexicon:
                 found, phrases = hits(automaton, text), set()
                 for at in found:
                     end = text.index(" ", at)
-                    before, after = text.rfind(" ", 0, max(at - 1, 0)), text.find(" ", end + 1)
+                    before, after = text.rfind(" ", 0, at - 1), text.find(" ", end + 1)
                     if before >= 0:
                         phrases.add((text[before + 1 : end], at - before - 1))
                     if after > 0:
