@@ -47,6 +47,9 @@ SELECT line_id, user_name, url, ts_ms FROM ({PARSED_SQL}) WHERE ts_ms IS NOT NUL
 """
 
 
+TOPIC_URL_COUNTS_SQL = f"SELECT url, count(*) AS views FROM ({PARSE_CLICK_LINES_SQL}) GROUP BY url"
+
+
 def parse_click_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed clicks from every valid raw line; see :func:`parse_click_lines_split`."""
     return valid_clicks(parse_clicks(click_lines(spark, folder))).select(

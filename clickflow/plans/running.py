@@ -182,6 +182,11 @@ def running_max_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+RUNNING_MAXIMA_SQL = f"""
+SELECT seq, f.user_name, f.url AS first_url, f.max_ts_ms, b.max_seq, b.url AS max_url
+FROM ({RUNNING_MAX_TIMESTAMP_SQL}) f JOIN ({RUNNING_MAX_BY_TIMESTAMP_SQL}) b USING (seq)
+"""
+
 FIRST_URL_LAST_TS_SQL = """
 SELECT seq, user_name,
        first_value(url) OVER (PARTITION BY user_name ORDER BY recv_ms, seq) AS first_url,

@@ -17,18 +17,21 @@ long-running query with that micro-batch interval instead.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators import prefix
 from clickflow.operators.asof import rule_in_force as attach_rule
 from clickflow.operators.ingest import parse_clicks, rejected_lines, valid_clicks
 from clickflow.operators.profile import ProfileTable
+from clickflow.operators.running import ARRIVAL, keyed, max_by_earliest
 from clickflow.operators.shape import route
 from clickflow.functions.text import render_click, tokenize
 from clickflow.functions.time import event_ts
 from clickflow.session import run_dir, ship_package
-from clickflow.sources.tables import read_table, stream_table
+from clickflow.sources.tables import read_table, stream_table, stream_text
 from clickflow.streaming import processors as P
 from clickflow.streaming.runner import (
     drain,
@@ -189,13 +192,14 @@ def run_word_count(spark, source, out, max_files=None, trigger_s=None, key_bucke
     statelessly; only the per-word counter is state, kept in map state under
     hash buckets of the word (see :func:`_key_bucket`).
     """
-    use_rocksdb_state(spark)
-    ship_package(spark)
-    lines = (
-        spark.readStream.schema("line_id bigint, file_name string, line_no int, line string")
-        .option("maxFilesPerTrigger", str(max_files) if max_files else "1000")
-        .parquet(f"{source}/word_lines*.parquet")
-    )
+    lines = stream_table(spark, source, "word_lines", max_files)
+    return count_tokens(lines, out, trigger_s, key_buckets)
+
+
+def count_tokens(lines: DataFrame, out: str, trigger_s=None, key_buckets=None):
+    """Running token counts over any stream with ``line_id`` and ``line``, in ascending ``line_id``."""
+    use_rocksdb_state(lines.sparkSession)
+    ship_package(lines.sparkSession)
     tokens = lines.select("line_id", F.posexplode(tokenize("line")).alias("pos", "word")).select(
         "line_id", (F.col("pos") + 1).cast("int").alias("pos"), "word"
     )
@@ -215,9 +219,98 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table").select("line_id", "pos", "word", "running_count")
 
 
+def bounded_text_word_count(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Running token counts over the text files in ``source``, as a stream that ends once all are read.
+
+    Each text line is a JSON object with ``line_id`` and ``line``, so no
+    character of a line can split it.
+    """
+    records = stream_text(spark, source).select(F.from_json("value", "line_id bigint, line string").alias("r"))
+    count_tokens(records.select("r.*"), out)
+    return spark.read.parquet(f"{out}/table").select("line_id", "pos", "word", "running_count")
+
+
 # --------------------------------------------------------------------------- aggregations + foreachBatch
 
 
+def run_running_maxima(spark, source, out, max_files=None, trigger_s=None):
+    """After each click, the user's largest event time so far and the click that holds it.
+
+    A batch is scanned on its own, spread over ranges of arrival time, and
+    joined with each user's first and best click from the batches before,
+    which are kept as one row per user. ``out/table`` has both results side by side,
+    ``out/labelled`` one row for each, labelled ``max:`` and ``maxBy:``.
+    """
+    views = _views(spark, source, max_files).select("seq", "user_name", "url", "ts_ms", "recv_ms")
+    state = f"{out}/checkpoint-users"
+    best = max_by_earliest("ts_ms", ARRIVAL, ["seq", "url"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch) as batch:
+            users = batch.groupBy("user_name").agg(
+                F.min(F.struct("recv_ms", "seq", "url")).alias("first"), F.max(best).alias("best")
+            )
+            earlier = read_latest_batch(batch.sparkSession, state, before=batch_id)
+            if earlier is None:
+                earlier = users.where("false")
+            scanned = keyed(batch, [prefix.first_in_order("_first", ARRIVAL, F.col("url")), prefix.running_max("_best", best)])
+            top = F.greatest("best", "_best")
+            rows = scanned.join(earlier, "user_name", "left").select(
+                "seq",
+                "user_name",
+                F.when(F.col("first").isNull(), F.col("_first")).otherwise(F.col("first.url")).alias("first_url"),
+                top["m"].alias("max_ts_ms"),
+                top["seq"].alias("max_seq"),
+                top["url"].alias("max_url"),
+            )
+            with kept(rows) as rows:
+                write_batch(rows, f"{out}/table", batch_id)
+                result = lambda label, url: F.struct(F.lit(label).alias("label"), F.col(url).alias("url"))
+                labelled = rows.select(
+                    F.explode(F.array(result("max:", "first_url"), result("maxBy:", "max_url"))).alias("r"),
+                    "seq", "user_name", "max_ts_ms",
+                )
+                write_batch(labelled.select("r.label", "seq", "user_name", "r.url", "max_ts_ms"), f"{out}/labelled", batch_id)
+            merged = earlier.unionByName(users).groupBy("user_name").agg(F.min("first").alias("first"), F.max("best").alias("best"))
+            write_batch(merged, state, batch_id)
+
+    return _finish(views.writeStream.foreachBatch(publish), out, trigger_s)
+
+
+MAXIMA_SCHEMA = "seq bigint, user_name string, first_url string, max_ts_ms bigint, max_seq bigint, max_url string"
+
+
+def stream_running_maxima(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_running_maxima")
+    run_running_maxima(spark, folder, out)
+    return read_batches(spark, f"{out}/table", MAXIMA_SCHEMA)
+
+
+def run_topic_url_counts(spark, source, out, topics=("clicks", "clicks-retry"), max_files=None, trigger_s=None):
+    """Count views per URL over the messages of several topics and publish every changed count.
+
+    ``out/output`` gets the changed counts of each batch, ``out/quarantine``
+    the messages that do not parse. Both queries resume from their own
+    checkpoints.
+    """
+    use_rocksdb_state(spark)
+    streams = [stream_table(spark, source, "click_lines", max_files).where(F.col("topic") == t) for t in topics]
+    parsed = parse_clicks(reduce(DataFrame.unionByName, streams).select("line_id", "value"))
+    invalid = rejected_lines(parsed).writeStream.format("parquet").option("path", f"{out}/quarantine")
+    counts = valid_clicks(parsed).groupBy("url").agg(F.count(F.lit(1)).alias("views"))
+    changed = counts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, f"{out}/output", batch_id)
+    )
+    return _finish(invalid, f"{out}/invalid", trigger_s), _finish(changed, out, trigger_s)
+
+
+def topic_url_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each URL's last published count; counts only grow, so it is the largest."""
+    out = run_dir(spark, "topic_url_counts")
+    run_topic_url_counts(spark, folder, out)
+    return read_batches(spark, f"{out}/output", "url string, views bigint").groupBy("url").agg(F.max("views").alias("views"))
+
+
 def run_most_active_user(spark, source, out, max_files=None, trigger_s=None):
     """Leader board of one: the user with most clicks so far.
 

@@ -7,8 +7,10 @@ at start has been processed (``availableNow``); production deployments use
 a processing-time trigger instead.
 
 Outputs written from ``foreachBatch`` go to ``<table>/batch=<id>/attempt=<a>``
-with a new attempt folder per write; readers keep one attempt per batch, so
-a batch replayed after a failure is read once and nothing is ever deleted.
+with a new attempt folder per write. A record in ``<table>-complete`` follows
+each finished write; readers take one recorded attempt per batch, so an
+unfinished write is never read, a replayed batch is read once and nothing is
+ever deleted.
 """
 
 from __future__ import annotations
@@ -86,36 +88,46 @@ def kept(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to a new attempt folder of its batch."""
-    df.write.mode("errorifexists").parquet(f"{table}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+    """Write one micro-batch's rows to a new attempt folder of its batch, then record the attempt as complete."""
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{table}/batch={batch_id}/attempt={attempt}")
+    record = df.sparkSession.range(1).select(F.lit(attempt).alias("attempt"))
+    record.write.mode("append").parquet(f"{table}-complete/batch={batch_id}")
 
 
-def _one_attempt(df: DataFrame) -> DataFrame:
-    """Rows of a single committed attempt per batch (attempts of a batch are equal)."""
-    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("attempt")
+def _complete(spark: SparkSession, table: str, batch_id: int | None = None) -> DataFrame | None:
+    """``batch`` and ``attempt`` of the complete writes to ``table``, or to one batch; None if there are none."""
+    records = f"{table}-complete"
+    path = records if batch_id is None else f"{records}/batch={batch_id}"
+    try:
+        return spark.read.schema("attempt string, batch bigint").option("basePath", records).parquet(path)
+    except AnalysisException:
+        return None
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All batches of ``table`` as one DataFrame (without batch columns)."""
-    try:
-        df = spark.read.parquet(table)
-    except AnalysisException:
+    """All complete batches of ``table`` as one DataFrame (without batch columns)."""
+    complete = _complete(spark, table)
+    if complete is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no complete batch in {table}")
         return spark.createDataFrame([], schema)
-    return _one_attempt(df).drop("batch")
+    chosen = complete.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(table).join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def read_latest_batch(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest batch of ``table`` (older than ``before``), or None."""
-    try:
-        df = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    latest = df.select(F.max("batch")).first()[0]
-    if latest is None:
-        return None
-    return _one_attempt(df.where(F.col("batch") == latest)).drop("batch")
+    """Rows of the newest complete batch of ``table`` (older than ``before``), or None.
+
+    The batch just before ``before`` is looked up by its number, so that a
+    micro-batch does not list all earlier ones.
+    """
+    complete = _complete(spark, table, before - 1) if before else None
+    if complete is None:
+        complete = _complete(spark, table)
+        if complete is None:
+            return None
+        if before is not None:
+            complete = complete.where(F.col("batch") < before)
+    newest = complete.orderBy(F.desc("batch"), "attempt").first()
+    return newest and spark.read.parquet(f"{table}/batch={newest.batch}/attempt={newest.attempt}")

@@ -21,7 +21,7 @@ from clickflow.plans import windows as W
 from clickflow.plans import words as WD
 from clickflow.operators.profile import ProfileTable
 from clickflow.streaming import jobs as J
-from clickflow.streaming.runner import read_batches, read_latest_batch
+from clickflow.streaming.runner import read_batches, read_latest_batch, write_batch
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
 PARTS = 3
@@ -228,3 +228,43 @@ def test_keyed_state_shares_few_buckets(spark, odd_dir, tmp_path):
     _, out = run_in_parts(spark, odd_dir, "word_lines", ["line_id"], J.run_word_count, tmp_path / "words", key_buckets=2)
     got = spark.read.parquet(f"{out}/table").select("line_id", "pos", "word", "running_count")
     assert_same(spark_rows(got), duck_rows(duck(odd_dir), WD.BOUNDED_STREAM_WORD_COUNT_SQL))
+
+
+def test_running_maxima(spark, odd_dir, tmp_path):
+    _, out = run_in_parts(spark, odd_dir, "page_views", ARRIVAL, J.run_running_maxima, tmp_path)
+    got = read_batches(spark, f"{out}/table")
+    assert_same(spark_rows(got), duck_rows(duck(odd_dir), R.RUNNING_MAXIMA_SQL))
+    labels = read_batches(spark, f"{out}/labelled").groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in labels} == dict.fromkeys(("max:", "maxBy:"), got.count())
+
+
+def test_topic_url_counts(spark, odd_dir, tmp_path):
+    _, out = run_in_parts(spark, odd_dir, "click_lines", ["line_id"], J.run_topic_url_counts, tmp_path)
+    got = read_batches(spark, f"{out}/output").groupBy("url").agg({"views": "max"})
+    assert_same(spark_rows(got), duck_rows(duck(odd_dir), I.TOPIC_URL_COUNTS_SQL))
+    lines = spark.read.parquet(f"{odd_dir}/click_lines.parquet").count()
+    valid = I.parse_click_lines(spark, odd_dir).count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == lines - valid
+
+
+def test_text_files_as_a_bounded_stream(spark, tmp_path):
+    # Made up: lines with characters that end a line in some readers.
+    rows = [(1, "a b\ra"), (2, ""), (3, "  a "), (4, "b\u2028 a\n a"), (5, "   ")]
+    lines = spark.createDataFrame(rows, "line_id long, line string")
+    lines.selectExpr("to_json(struct(line_id, line))").write.text(f"{tmp_path}/lines")
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
+    got = J.bounded_text_word_count(spark, f"{tmp_path}/lines", out)
+    assert_same(spark_rows(got), spark_rows(WD.running_word_count(WD.token_occurrences(lines))))
+
+
+def test_unfinished_and_repeated_writes_are_not_read(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    assert read_latest_batch(spark, table) is None
+    for batch in (0, 1, 1):
+        write_batch(spark.range(10), table, batch)
+    spark.range(3).write.parquet(f"{table}/batch=1/attempt=a0")
+    spark.range(3).write.parquet(f"{table}/batch=2/attempt=a0")
+    assert read_batches(spark, table).count() == 20
+    assert read_latest_batch(spark, table).count() == 10
+    assert read_latest_batch(spark, table, before=2).count() == 10
+    assert read_latest_batch(spark, table, before=0) is None
