@@ -65,8 +65,3 @@ def render_click(
         java_str(ts_ms),
         F.lit("}"),
     )
-
-
-def utf16_length(s: Column | str) -> Column:
-    """Length in UTF-16 code units: a character beyond U+FFFF counts 2."""
-    return (F.octet_length(F.encode(_col(s), "UTF-16BE")) / 2).cast("int")

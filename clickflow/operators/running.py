@@ -47,50 +47,6 @@ def global_(
     return scan(bucketed(df, order), [], order, specs, summary)
 
 
-def with_running_count(
-    df: DataFrame, key: str = USER, order: Sequence[str] = ARRIVAL, name: str = "running_count"
-) -> DataFrame:
-    """Add the number of rows of the same key at or before each row."""
-    return keyed(df, [prefix.running_count(name)], key, order)
-
-
-def with_global_count(
-    df: DataFrame, order: Sequence[str] = ARRIVAL, name: str = "global_count"
-) -> DataFrame:
-    """Number every row 1..N in arrival order over the whole table, without gaps."""
-    return global_(df, [prefix.running_count(name)], order)
-
-
-def with_leader(
-    df: DataFrame,
-    count: str = "running_count",
-    key: str = USER,
-    order: Sequence[str] = ARRIVAL,
-) -> DataFrame:
-    """After each row, the row with the largest running count so far.
-
-    Among equal counts the latest in arrival order wins, so the leader is the
-    largest ``(count, order...)``; the result is a struct ``_leader``.
-    """
-    best = F.struct(F.col(count).alias("n"), *[F.col(o) for o in order], F.col(key).alias("k"))
-    return global_(df, [prefix.running_max("_leader", best)], order)
-
-
-def with_running_max(
-    df: DataFrame, value: str = "ts_ms", key: str = USER, order: Sequence[str] = ARRIVAL,
-    name: str = "max_ts_ms",
-) -> DataFrame:
-    return keyed(df, [prefix.running_max(name, F.col(value))], key, order)
-
-
-def with_first(
-    df: DataFrame, value: str = "url", key: str = USER, order: Sequence[str] = ARRIVAL,
-    name: str = "first_url",
-) -> DataFrame:
-    """The key's first row's ``value`` in arrival order, on every row of the key."""
-    return keyed(df, [prefix.first_in_order(name, order, F.col(value))], key, order)
-
-
 def max_by_earliest(value: str, order: Sequence[str], payload: Sequence[str]) -> Column:
     """Struct ordering rows by largest ``value``, then earliest in ``order``."""
     return F.struct(
@@ -100,10 +56,6 @@ def max_by_earliest(value: str, order: Sequence[str], payload: Sequence[str]) ->
     )
 
 
-def previous_struct(cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def recent_history(
     df: DataFrame,
     k: int,
