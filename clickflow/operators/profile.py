@@ -5,22 +5,25 @@ the last click in arrival order, and the largest event time. Every figure
 combines associatively, so a profile of several batches equals the profile
 of their union - the basis of an idempotent, incremental upsert.
 
-The table lives in a folder of immutable versions plus a ledger of merged
-batch ids; a merge writes a new version folder and then records the batch
-and that folder, so a batch merged twice (for example replayed after a
-failure) changes nothing, and no folder is ever rewritten.
+A merge writes only its own batch's profiles and then a record that the batch
+is complete; readers combine the recorded batches. A batch merged twice (for
+example replayed after a failure) changes nothing, an unfinished write is
+never read, and no folder is ever rewritten.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import namedtuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-PROFILE_COLUMNS = ("user_name", "clicks", "first_recv_ms", "last_recv_ms", "last_url", "max_ts_ms")
+STORED = (
+    "user_name string, clicks bigint, first_recv_ms bigint, last_recv_ms bigint, last_seq bigint, last_url string, "
+    "max_ts_ms bigint"
+)
 
 
 def batch_profile(views: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -44,91 +47,55 @@ def batch_profile(views: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def merge_profiles(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Insert new users and fold the update into known ones."""
-    c, u = current.alias("c"), update.alias("u")
-    joined = c.join(u, F.col("c.user_name") == F.col("u.user_name"), "full_outer")
-
-    def pick(name: str, fn):
-        return F.coalesce(fn(F.col(f"c.{name}"), F.col(f"u.{name}")), F.col(f"c.{name}"), F.col(f"u.{name}"))
-
-    c_last = F.struct(F.col("c.last_recv_ms"), F.col("c.last_seq"), F.col("c.last_url"))
-    u_last = F.struct(F.col("u.last_recv_ms"), F.col("u.last_seq"), F.col("u.last_url"))
-    later = F.when(F.col("u.user_name").isNull(), c_last).when(F.col("c.user_name").isNull(), u_last).otherwise(
-        F.greatest(c_last, u_last)
-    )
-    return joined.select(
-        F.coalesce(F.col("c.user_name"), F.col("u.user_name")).alias("user_name"),
-        (F.coalesce(F.col("c.clicks"), F.lit(0)) + F.coalesce(F.col("u.clicks"), F.lit(0))).alias("clicks"),
-        pick("first_recv_ms", F.least).alias("first_recv_ms"),
-        later["last_recv_ms"].alias("last_recv_ms"),
-        later["last_seq"].alias("last_seq"),
-        later["last_url"].alias("last_url"),
-        pick("max_ts_ms", F.greatest).alias("max_ts_ms"),
+def combined(profiles: DataFrame) -> DataFrame:
+    """One profile per user from the profiles of several batches."""
+    agg = profiles.groupBy("user_name").agg(
+        F.sum("clicks").alias("clicks"),
+        F.min("first_recv_ms").alias("first_recv_ms"),
+        F.max(F.struct("last_recv_ms", "last_seq", "last_url")).alias("_last"),
+        F.max("max_ts_ms").alias("max_ts_ms"),
     )
-
-
-# One ledger row: the merged batch, the version it produced and that version's folder.
-_Entry = namedtuple("_Entry", "batch_id version folder")
+    return agg.select("user_name", "clicks", "first_recv_ms", "_last.last_recv_ms", "_last.last_url", "max_ts_ms")
 
 
 class ProfileTable:
-    """A versioned profile table at ``path`` with a ledger of merged batches."""
+    """A profile table at ``path``, with a record of each merged batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.ledger_path = f"{self.path}/ledger"
-        self._known: list | None = None
+        self.profiles = f"{self.path}/profiles"
+        self.records = f"{self.path}/merged"
 
-    def _ledger(self) -> DataFrame | None:
+    def merged_batches(self, batch_id: str | None = None) -> DataFrame | None:
+        """``batch`` and ``attempt`` of all complete merges, or of one batch; None if there are none."""
+        path = self.records if batch_id is None else f"{self.records}/batch={batch_id}"
         try:
-            return self.spark.read.parquet(self.ledger_path)
+            return self.spark.read.schema("attempt string, batch string").option("basePath", self.records).parquet(path)
         except AnalysisException:
             return None
 
-    def _entries(self) -> list:
-        """Ledger rows; read once, then kept up to date by this (single) writer."""
-        if self._known is None:
-            ledger = self._ledger()
-            self._known = [] if ledger is None else [tuple(r) for r in ledger.collect()]
-        return [_Entry(*r) for r in self._known]
-
-    def merged_batches(self) -> dict[str, int]:
-        """Batch id -> version that merged it (a small table, one row per batch)."""
-        return {r.batch_id: r.version for r in self._entries()}
-
-    def version(self) -> int:
-        return max((r.version for r in self._entries()), default=0)
-
-    def current(self, with_order: bool = False) -> DataFrame | None:
-        entries = self._entries()
-        if not entries:
+    def current(self) -> DataFrame | None:
+        """The profiles over all merged batches; None before the first merge."""
+        merged = self.merged_batches()
+        if merged is None:
             return None
-        latest = max(entries, key=lambda r: r.version)
-        df = self.spark.read.parquet(f"{self.path}/{latest.folder}")
-        return df if with_order else df.select(*PROFILE_COLUMNS)
+        chosen = merged.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        stored = self.spark.read.schema(f"{STORED}, batch string, attempt string").parquet(self.profiles)
+        return combined(stored.join(chosen, ["batch", "attempt"], "left_semi"))
 
     def merge(self, batch_id: str, views: DataFrame) -> bool:
         """Merge one batch of page views; False if the batch was merged before."""
         return self.merge_profile(batch_id, lambda: batch_profile(views))
 
-    def merge_profile(self, batch_id: str, profile) -> bool:
+    def merge_profile(self, batch_id: str, profile: DataFrame | Callable[[], DataFrame]) -> bool:
         """Merge a batch already aggregated by :func:`batch_profile` (given as a
         DataFrame or a function making one); False if merged before."""
-        merged = self.merged_batches()
-        if batch_id in merged:
+        if self.merged_batches(batch_id) is not None:
             return False
         update = profile() if callable(profile) else profile
-        base = self.current(with_order=True)
-        new = update if base is None else merge_profiles(base, update)
-        version = max(merged.values(), default=0) + 1
-        folder = f"v{version:06d}-{uuid.uuid4().hex}"
-        new.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        record = self.spark.createDataFrame(
-            [(batch_id, version, folder)], "batch_id string, version int, folder string"
-        )
-        record.write.mode("append").parquet(self.ledger_path)
-        if self._known is not None:
-            self._known.append((batch_id, version, folder))
+        attempt = uuid.uuid4().hex
+        update.write.mode("errorifexists").parquet(f"{self.profiles}/batch={batch_id}/attempt=a{attempt}")
+        record = self.spark.range(1).select(F.lit(f"a{attempt}").alias("attempt"))
+        record.write.mode("append").parquet(f"{self.records}/batch={batch_id}")
         return True

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from clickflow.operators.profile import ProfileTable
+from clickflow.operators.profile import ProfileTable, batch_profile
 from clickflow.plans import layout as LY
 from clickflow.plans import profiles as PR
 from clickflow.plans import timers as T
@@ -47,7 +47,10 @@ def test_profile_merge_is_idempotent(spark, small_dir):
     before = spark_rows(table.current())
     assert PR.merge_daily(spark, views, table) == 0
     assert table.merge("again", views.limit(0)) is True
-    assert spark_rows(table.current()) == before or sorted(spark_rows(table.current())) == sorted(before)
+    # A merge that stopped halfway leaves files but no record.
+    batch_profile(views).write.parquet(f"{table.profiles}/batch=stopped/attempt=a0")
+    assert_same(spark_rows(table.current()), before)
+    assert table.merge("stopped", views.limit(0)) is True
 
 
 LAYOUTS = [LY.repartition_by_key, LY.repartition_random, LY.repartition_round_robin]
