@@ -26,10 +26,8 @@ from pyspark.sql import functions as F
 from clickflow.operators import prefix
 from clickflow.operators.running import global_
 
+#: Most rules whose intervals are broadcast.
 BROADCAST_LIMIT = 1000
-# Up to this many rules, each row is simply tested against every broadcast
-# interval; beyond it the intervals are bucketed by time for a hash join.
-NESTED_LOOP_LIMIT = 16
 
 
 def rule_intervals(rules: DataFrame, start: str, rule_id: str) -> DataFrame:
@@ -51,24 +49,22 @@ def rule_in_force(
     rule_id: str = "rule_id",
     row_id: str | None = None,
     broadcast_limit: int = BROADCAST_LIMIT,
-    nested_loop_limit: int = NESTED_LOOP_LIMIT,
 ) -> DataFrame:
     """``rows`` plus ``rule_id`` and ``payload`` columns of the rule in force
     at each row's ``time`` (all null before the first rule).
 
-    ``row_id`` (a unique column of ``rows``) orders rows of equal time in the
-    timeline plan; it does not change the result. ``broadcast_limit`` and
-    ``nested_loop_limit`` choose the plan by the number of rules.
+    Rules without a start are never in force. ``row_id`` (a unique column of
+    ``rows``) orders rows of equal time in the timeline plan; it does not
+    change the result. Up to ``broadcast_limit`` rules are broadcast.
     """
     wanted = [rule_id, *payload]
-    n_rules = rules.count()
-    if n_rules <= broadcast_limit:
-        intervals = rule_intervals(rules.select(start, *wanted), start, rule_id)
-        if n_rules <= nested_loop_limit:
-            cond = (F.col(time) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
-            return rows.join(F.broadcast(intervals), cond, "left").drop("_from", "_to", start)
-        return _bucketed_range_join(rows, intervals, time).drop(start)
-    return _timeline_in_force(rows, rules, time, wanted, start, rule_id, row_id)
+    rules = rules.select(start, *wanted).where(F.col(start).isNotNull())
+    lo, hi, n = rules.agg(F.min(start), F.max(start), F.count(start)).first()
+    if n > broadcast_limit:
+        return _timeline_in_force(rows, rules, time, wanted, start, rule_id, row_id)
+    if n == 0:
+        return rows.select("*", *[F.lit(None).cast(rules.schema[c].dataType).alias(c) for c in wanted])
+    return _bucketed_range_join(rows, rule_intervals(rules, start, rule_id), time, lo, hi, n).drop(start)
 
 
 # Time buckets per rule in the broadcast range join: the intervals table
@@ -85,18 +81,16 @@ def _time_bucket(t: Column, lo: int, width: int, last: int) -> Column:
     return F.when(t < F.lit(lo), F.lit(-1)).otherwise(F.least(steps, F.lit(last))).cast("bigint")
 
 
-def _bucketed_range_join(rows: DataFrame, intervals: DataFrame, time: str) -> DataFrame:
+def _bucketed_range_join(
+    rows: DataFrame, intervals: DataFrame, time: str, lo: int, hi: int, n: int
+) -> DataFrame:
     """Left join each row to the interval ``[_from, _to)`` holding its time.
 
-    The intervals are disjoint. Each is listed under every time bucket it
+    The ``n`` intervals start from ``lo`` to ``hi`` and are disjoint. Each is listed under every time bucket it
     overlaps, so the join is a broadcast hash join on the row's bucket with
     the range test as a residual condition: a row meets the one or few
     intervals of its bucket instead of every interval.
     """
-    lo, hi, n = intervals.agg(F.min("_from"), F.max("_from"), F.count(F.lit(1))).first()
-    if not n:
-        cond = (F.col(time) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
-        return rows.join(F.broadcast(intervals), cond, "left").drop("_from", "_to")
     last = BUCKETS_PER_RULE * n
     width = max(1, -(-(hi - lo + 1) // last))
     first_bucket = _time_bucket(F.col("_from"), lo, width, last)

@@ -102,9 +102,10 @@ def write_clean_clicks(lines: DataFrame, table: str, quarantine_table: str) -> s
     """Write clean clicks partitioned by event date, and the quarantine beside.
 
     Each run writes a new version of both tables (``version=<n>`` folders,
-    increasing with time) and readers take the newest complete one, so a
-    rerun on the same input yields the same table with no duplicates, and
-    no earlier file is deleted. Returns the version written.
+    increasing with time). A record in ``<table>-complete`` follows once both
+    are written, and readers take the newest recorded version, so a rerun on
+    the same input yields the same table with no duplicates, an unfinished
+    write is never read, and no earlier file is deleted. Returns the version.
     """
     clean, quarantine = clean_clicks(lines)
     version = f"{time.time_ns():020d}"
@@ -114,21 +115,21 @@ def write_clean_clicks(lines: DataFrame, table: str, quarantine_table: str) -> s
     clean = clean.hint("rebalance", "event_date")
     clean.write.mode("errorifexists").partitionBy("event_date").parquet(f"{table}/version={version}")
     quarantine.write.mode("errorifexists").parquet(f"{quarantine_table}/version={version}")
+    record = lines.sparkSession.range(1).select(F.lit(version).alias("version"))
+    for written in (quarantine_table, table):
+        record.write.mode("append").parquet(f"{written}-complete")
     return version
 
 
 # Stated because a version without any valid line has no file to take a schema from.
-CLEAN_SCHEMA = (
-    "line_id bigint, user_name string, url string, ts_ms bigint, ingest_ts timestamp, version string, event_date date"
-)
+CLEAN_SCHEMA = "line_id bigint, user_name string, url string, ts_ms bigint, ingest_ts timestamp, event_date date"
 
 
 def read_versioned(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """The newest version of a table written by :func:`write_clean_clicks`."""
+    """The newest complete version of a table written by :func:`write_clean_clicks`."""
+    newest = spark.read.parquet(f"{table}-complete").agg(F.max("version")).first()[0]
     reader = spark.read.schema(schema) if schema else spark.read
-    df = reader.option("basePath", table).parquet(table)
-    newest = df.select(F.max("version")).first()[0]
-    return df.where(F.col("version") == newest).drop("version")
+    return reader.parquet(f"{table}/version={newest}")
 
 
 CLEAN_CLICK_INGEST_SQL = f"""

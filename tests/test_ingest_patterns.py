@@ -88,6 +88,9 @@ def test_clean_ingest_rerun_leaves_the_same_table(spark, odd_dir, tmp_path):
     parsed_valid = I.parse_click_lines(spark, odd_dir)
     assert kept <= parsed_valid.count()
     assert I.read_versioned(spark, quarantine).count() > 0
+    # A later write that stopped halfway leaves files but no record.
+    again.limit(1).write.parquet(f"{table}/version={'9' * 20}")
+    assert sorted(spark_rows(I.read_versioned(spark, table))) == first
 
 
 def _brute_in_force(rules, t):
@@ -115,9 +118,9 @@ def test_bucketed_rule_join_equals_brute_force(spark, starts, times):
     rules_df = spark.createDataFrame(rules, "rule_id long, valid_from_ms long, action1 string")
     rows_df = spark.createDataFrame(list(enumerate(times)), "action_seq long, ts_ms long")
     expected = {i: _brute_in_force(rules, t) for i, t in enumerate(times)}
-    for loop_limit in (0, 1000):
+    for limit in (0, 1000):
         got = rule_in_force(
-            rows_df, rules_df, "ts_ms", ["action1"], row_id="action_seq", nested_loop_limit=loop_limit
+            rows_df, rules_df, "ts_ms", ["action1"], row_id="action_seq", broadcast_limit=limit
         ).collect()
         assert len(got) == len(times)
         assert {r.action_seq: r.rule_id for r in got} == expected
