@@ -6,6 +6,8 @@ U+0020 spaces with no case folding or normalization.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,13 +106,18 @@ SELECT word, CAST(count AS DOUBLE) AS count FROM c WHERE count >= {HEAVY_SUPPORT
 def approx_word_counts(spark: SparkSession, folder: str, support: float = HEAVY_SUPPORT) -> DataFrame:
     """Tokens making up at least ``support`` of all tokens, with their counts.
 
-    Counting is a distributed hash aggregation with map-side combining, so
-    each task holds only its share of the distinct tokens and spills beyond
-    memory; the counts reported are exact, which is within any error bound.
-    The total is a scalar subquery over the same counts.
+    A first pass finds candidates with a frequent-items sketch, whose size
+    depends on ``support`` only, and a second pass counts just those, so memory
+    does not grow with the number of distinct tokens. The sketch misjudges a
+    token by at most 3.5 / ``tracked`` of all tokens, a tenth of ``support``. So
+    no frequent token is missed, and fewer than ``most`` can look frequent.
+    The sketch tracks up to a million tokens: enough for a ``support`` of 0.00007.
     """
-    counts = count_words(word_lines(spark, folder))
-    total = counts.select(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= total * F.lit(support)).select(
+    most, tracked = math.ceil(2 / support), 2 ** math.ceil(math.log2(35 / support))
+    words = word_lines(spark, folder).select(F.explode(tokenize("line")).alias("word"))
+    sketch = words.agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("word").alias("total"))
+    likely = sketch.select(F.explode("top.item").alias("word"), "total")
+    counts = words.join(F.broadcast(likely), "word").groupBy("word", "total").agg(F.count(F.lit(1)).alias("count"))
+    return counts.where(F.col("count") >= F.col("total") * F.lit(support)).select(
         "word", F.col("count").cast("double").alias("count")
     )

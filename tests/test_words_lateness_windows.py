@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.plans import lateness as L
 from clickflow.plans import windows as W
@@ -81,3 +82,15 @@ def test_top_urls_are_the_heaviest(spark, odd_dir):
             assert url not in got
     for url, v in got.items():
         assert abs(v - counts[url]) <= 0.01 * counts[url]
+
+
+def test_frequent_words_are_found_among_many_rare_ones(spark, tmp_path):
+    """More distinct words than the sketch tracks, and two words just above and below the support."""
+    # Made-up lines: 20,000 rare words, "often" 2,800 times, "seldom" 2,000 times; a tenth of all is 2,480.
+    rare = spark.range(20_000).select(F.concat(F.lit("w"), "id").alias("line"))
+    often = spark.range(2_800).select(F.lit("often").alias("line"))
+    seldom = spark.range(2_000).select(F.lit("seldom").alias("line"))
+    lines = rare.union(often).union(seldom).withColumn("line_id", F.monotonically_increasing_id())
+    lines.write.parquet(str(tmp_path / "word_lines.parquet"))
+    got = {r.word: r["count"] for r in WD.approx_word_counts(spark, str(tmp_path), support=0.1).collect()}
+    assert got == {"often": 2_800.0}
