@@ -55,7 +55,7 @@ FROM page_views GROUP BY user_name
 
 def merge_daily(spark: SparkSession, views: DataFrame, table: ProfileTable) -> int:
     """Merge ``views`` into ``table`` one UTC day of ``recv_ms`` at a time, in
-    date order; days already in the ledger are skipped. Returns days merged.
+    date order; days merged before are skipped. Returns days merged.
 
     The views are read once: one partial aggregation gives every day's
     per-user profile, rebalanced on the day and written to a staging table

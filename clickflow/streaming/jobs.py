@@ -399,7 +399,7 @@ def stream_route_side_outputs(spark: SparkSession, folder: str) -> DataFrame:
 def run_user_profile_upsert(spark, source, out, max_files=None, trigger_s=None):
     """Merge each micro-batch's per-user figures into the profile table.
 
-    The table's ledger records merged batch ids, so a batch replayed after a
+    The table records merged batches, so a batch replayed after a
     restart does not change the table a second time.
     """
     views = _views(spark, source, max_files).select(*VIEW_COLUMNS)
