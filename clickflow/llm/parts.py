@@ -1,7 +1,7 @@
 """Compare all documents through compact lists of hashes.
 
 Documents are dealt into parts, ranges of ``doc_id`` with a few megabytes of
-text. A part asks about its hashes: it sends them, sorted and packed, to the
+text each. A part asks about its hashes: it sends them, sorted and packed, to the
 shards that own their ranges. A shard sees the lists of all parts and answers
 with one bit per hash. Only these lists cross the network in between, a few
 bytes per hash instead of a row, each distinct hash at most once per part. So
@@ -18,8 +18,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.common import settled, with_running_total
+
 #: Bytes of text in one part. A task needs about 50 times as much memory.
 PART_BYTES = 5_000_000
+#: Bytes that a row counts besides its text, so that empty texts do not crowd one part.
+ROW_BYTES = 100
 ASKED = "shard int, part int, first binary, steps binary, width int"
 ANSWERS = "part int, shard int, bits binary"
 
@@ -45,22 +49,37 @@ def windows(values: np.ndarray, width: int) -> np.ndarray:
     return done
 
 
+def _ranges(rows: DataFrame, firsts: list[float], name: str) -> DataFrame:
+    """Add the number of the range that ``_id`` is in; ``firsts`` are the least ids of all ranges but the first."""
+    if not firsts:
+        return rows.withColumn(name, F.lit(0))
+    splits = [float("-inf"), *sorted(set(firsts)), float("inf")]
+    dealt = Bucketizer(splits=splits, inputCol="_id", outputCol=name).transform(rows)
+    return dealt.withColumn(name, F.col(name).cast("int"))
+
+
 def in_parts(docs: DataFrame, part_bytes: int = PART_BYTES, *others: str) -> tuple[DataFrame, int]:
-    """``part``, ``doc_id``, ``text`` and ``others``, and the number of parts; parts ascend with ``doc_id``, null first.
+    """``part``, ``doc_id``, ``text`` and ``others``, and the number of shards; parts ascend with ``doc_id``, null first.
 
-    The ranges hold equal numbers of rows, however the ids are spread.
+    The ranges are cut by a running total of bytes, so a part has at most
+    ``part_bytes`` before its last document, wherever the long texts are. Rows
+    with the same id stay together.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // part_bytes))
     # Ranges compare ids as doubles; neighbours that round to one double stay in one range.
-    keyed = docs.select("doc_id", "text", *others).withColumn("_id", F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300)))
-    shares = [i / parts for i in range(1, parts)]
-    limits = docs.agg(F.percentile_approx(F.col("doc_id").cast("double"), shares, 100 * parts)).first()[0] if shares else []
-    splits = [float("-inf"), *sorted(set(limits or [])), float("inf")]
-    if len(splits) == 2:
-        return keyed.select(F.lit(0).alias("part"), "doc_id", "text", *others), 1
-    dealt = Bucketizer(splits=splits, inputCol="_id", outputCol="_part").transform(keyed)
-    return dealt.select(F.col("_part").cast("int").alias("part"), "doc_id", "text", *others), parts
+    number = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+    sizes = settled(docs.groupBy("doc_id").agg(F.sum(size).alias("size")).withColumn("_id", number), "document-sizes")
+    shards = max(1, -(-(sizes.agg(F.sum("size")).first()[0] or 0) // part_bytes))
+    firsts: list[float] = []
+    if shards > 1:
+        # Chunks with equal numbers of ids share the work of adding up.
+        shares = [i / shards for i in range(1, shards)]
+        chunks = _ranges(sizes, sizes.agg(F.percentile_approx("_id", shares, 100 * shards)).first()[0], "_chunk")
+        totals = with_running_total(chunks, [], "_chunk", ["doc_id"], "size", "_before")
+        cuts = totals.groupBy(F.floor(F.col("_before") / part_bytes).alias("part")).agg(F.min("_id").alias("least"))
+        firsts = [row.least for row in cuts.filter("part > 0").collect()]
+    keyed = docs.select("doc_id", "text", *others).withColumn("_id", number)
+    return _ranges(keyed, firsts, "part").select("part", "doc_id", "text", *others), shards
 
 
 def packed(part: int, keys: np.ndarray, shards: int) -> pa.Table:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.llm import chat, decontaminate, fixity, jaccard, mixing, passages, suffixes, topk, toxicity, urls
+from clickflow.llm import chat, decontaminate, fixity, jaccard, mixing, parts, passages, suffixes, topk, toxicity, urls
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id long, text string, source string"
@@ -57,6 +57,20 @@ def first_seen(texts: dict, width: int) -> dict:
     return first
 
 
+def test_parts_hold_equal_bytes(spark):
+    """Long texts with neighbouring ids, and many empty ones, are spread over parts."""
+    sizes = {i: 900 if 200 <= i < 240 else 0 if i < 200 else 10 for i in range(600)}
+    rows = [(i, "x" * n) for i, n in sizes.items()] + [(None, "first"), (599, "again")]
+    dealt, _ = parts.in_parts(spark.createDataFrame(rows, "doc_id long, text string"), 3_000)
+    got = sorted((r.part, -1 if r.doc_id is None else r.doc_id, len(r.text)) for r in dealt.collect())
+    assert [(i, n) for _, i, n in got] == sorted((-1 if i is None else i, len(t)) for i, t in rows)
+    by_part = Counter()
+    for part, _, size in got:
+        by_part[part] += size + parts.ROW_BYTES
+    assert max(by_part.values()) <= 3_000 + 900 + parts.ROW_BYTES
+    assert len({part for part, i, _ in got if i == 599}) == 1
+
+
 @pytest.mark.parametrize("part_bytes", [2_000, 10**6])
 def test_repeated_passages(spark, part_bytes):
     rows = made_up_documents(1)
