@@ -88,14 +88,15 @@ def audit(
     """
     columns = ["file", "offset", "length", "digest"]
     both = original.select(*columns, F.lit(0).alias("copy")).union(replica.select(*columns, F.lit(1).alias("copy")))
-    leaf = F.col("file") * FILE_LEAVES + F.floor(F.col("offset") / leaf_bytes)
     records = settled(
         both.dropna(subset=["file", "offset"])
         .groupBy("copy", "file", "offset")
-        .agg(F.min("length").alias("length"), F.min(F.coalesce("digest", F.lit(""))).alias("digest"))
-        .withColumn("leaf", leaf),
+        .agg(F.min("length").alias("length"), F.min(F.coalesce("digest", F.lit(""))).alias("digest")),
         "archive-records",
     )
+    # Leaves count from the first file of both copies: below zero, nodes would never meet in one root.
+    first = records.agg(F.min("file")).first()[0] or 0
+    records = records.withColumn("leaf", (F.col("file") - first) * FILE_LEAVES + F.floor(F.col("offset") / leaf_bytes))
     levels = [settled(_nodes(records, F.col("leaf"), "offset", "file", "length", "digest"), "archive-leaves")]
     while levels[-1].groupBy("copy").count().agg(F.max("count")).first()[0] not in (None, 1):
         levels.append(settled(_nodes(levels[-1], F.floor(F.col("node") / fanout), "node", "hash"), "archive-nodes"))

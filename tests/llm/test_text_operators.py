@@ -203,6 +203,14 @@ def test_archive_audit_finds_each_damage(spark):
     assert fixity.audit(laid.filter("false"), laid.filter("false")).count() == 0
 
 
+def test_archive_audit_takes_null_and_negative_keys(spark):
+    rows = [(key, 100, f"digest {key}") for key in (None, -5_000, -1, 0, 7, 2_500)]
+    laid = fixity.with_offsets(spark.createDataFrame(rows, "id long, length long, digest string"), "id")
+    broken = laid.filter("id is null or id <> -5000").withColumn("digest", F.when(F.col("id").isNull(), "0").otherwise(F.col("digest")))
+    found = fixity.audit(laid, broken).join(laid, ["file", "offset"]).select("id", "status").collect()
+    assert {tuple(r) for r in found} == {(None, "altered"), (-5_000, "missing")}
+
+
 def test_mix_meets_targets(spark):
     rows = made_up_documents(4, 200)
     docs = spark.createDataFrame([*rows, rows[20], (None, "a b", "b")], DOCS)
