@@ -23,7 +23,7 @@ from clickflow.llm.parts import (
 from clickflow.llm.passages import word_bounds, word_hashes
 from clickflow.session import ship_package
 
-#: A size class lists subsets while a set has at most so many; beyond, inverted lists cost less.
+#: A size class lists subsets if its smallest sets have fewer than so many; beyond, inverted lists cost less.
 MOST_SUBSETS = 64
 #: Sets in one tile of a comparison.
 TILE = 512
@@ -78,7 +78,8 @@ def shared_keys(shingles: np.ndarray, bounds: np.ndarray, classes: SizeClasses)
         salt = mixed(number.astype(np.uint64) + np.uint64(101))
         total = np.zeros(len(sizes), np.uint64)
         np.add.at(total, owner, spread)
-        small = (differing[number] <= 1) & (sizes < MOST_SUBSETS) & (sizes > 0)
+        # The class decides, not the set: similar sets must be listed in the same way.
+        small = (differing[number] <= 1) & (np.array(classes.lows)[number] < MOST_SUBSETS) & (sizes > 0)
         keys.append(mixed(total + salt)[small])
         owners.append(3 * np.flatnonzero(small) + step)
         some = small[owner] & (differing[number] == 1)[owner]

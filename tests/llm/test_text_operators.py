@@ -124,12 +124,13 @@ def test_similar_documents(spark, words, percent):
     assert {tuple(r) for r in got.collect()} == {(d, len(sets[d]), leader[d]) for d in sets}
 
 
-def test_similar_sets_keep_a_common_key():
+@pytest.mark.parametrize("percent", [80, 90, 98])
+def test_similar_sets_keep_a_common_key(percent):
     """Sets at the very limit of similarity share a key after the spare ones are dropped."""
-    rng, classes = np.random.default_rng(5), jaccard.SizeClasses(80)
-    for size in [*range(1, 60), 150, 900]:
+    rng, classes = np.random.default_rng(5), jaccard.SizeClasses(percent)
+    for size in [*range(1, 120), 150, 900]:
         base = rng.integers(0, 2**63, size).astype(np.uint64)
-        out = int(0.2 * size)
+        out = size * (100 - percent) // 100
         pair = [np.sort(base), np.sort(base[out:])]
         keys, lists, spare = jaccard.shared_keys(np.concatenate(pair), np.array([0, size, 2 * size - out]), classes)
         count = Counter(keys.tolist())
