@@ -797,11 +797,13 @@ def run_union_watermark(spark, source, out, max_files=None, trigger_s=None):
                 "seq", "stream", "ts_ms", F.when(both, F.least("_a", "_b") - F.lit(1)).alias("union_wm_ms")
             )
             write_batch(out_rows, f"{out}/table", batch_id)
-            totals = rows.agg(
-                F.max(F.when(F.col("stream") == "edge-a", F.col("ts_ms"))).alias("a"),
-                F.max(F.when(F.col("stream") == "edge-b", F.col("ts_ms"))).alias("b"),
-            )
-            write_batch(totals, seen_table, batch_id)
+            # A batch without rows of a feed keeps what the feed had reached.
+            known = seen.first().asDict() if seen is not None else {}
+            totals = [
+                F.greatest(F.max(F.when(F.col("stream") == name, F.col("ts_ms"))), F.lit(known.get(c)).cast("long")).alias(c)
+                for name, c in (("edge-a", "a"), ("edge-b", "b"))
+            ]
+            write_batch(rows.agg(*totals), seen_table, batch_id)
 
     writer = merged.writeStream.foreachBatch(report)
     return _finish(writer, out, trigger_s)
@@ -840,9 +842,8 @@ def run_socket_late_flags(spark, source, out, delay_ms=2000, max_files=None, tri
             ).withColumn("_seed", F.lit(False))
             seen = read_latest_batch(spark, seen_table, before=batch_id)
             first = clicks.agg(F.min("_arrival")).first()[0]
-            seeds = []
-            if seen is not None and first is not None and seen.first().hi is not None:
-                seeds.append((lowest, "", "", int(seen.first().hi), first, True))
+            known = seen.first().hi if seen is not None else None
+            seeds = [(lowest, "", "", known, first, True)] if known is not None and first is not None else []
             seed_df = spark.createDataFrame(
                 seeds,
                 "line_id bigint, user_name string, url string, ts_ms bigint, _arrival bigint, _seed boolean",
@@ -854,7 +855,9 @@ def run_socket_late_flags(spark, source, out, delay_ms=2000, max_files=None, tri
                 f"{out}/table",
                 batch_id,
             )
-            write_batch(rows.agg(F.max("ts_ms").alias("hi")), seen_table, batch_id)
+            # A batch without valid lines keeps the largest time before it.
+            reached = F.greatest(F.max("ts_ms"), F.lit(known).cast("long"))
+            write_batch(rows.agg(reached.alias("hi")), seen_table, batch_id)
         finally:
             parsed.unpersist()
 

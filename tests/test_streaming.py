@@ -268,3 +268,37 @@ def test_unfinished_and_repeated_writes_are_not_read(spark, tmp_path):
     assert read_latest_batch(spark, table).count() == 10
     assert read_latest_batch(spark, table, before=2).count() == 10
     assert read_latest_batch(spark, table, before=0) is None
+
+
+def test_the_watermark_outlasts_a_batch_without_valid_rows(spark, tmp_path):
+    # Made up: a valid line, a broken one and a late one, each in a micro-batch of its own.
+    source = str(tmp_path / "source")
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
+    os.makedirs(source)
+    for i, value in enumerate(["ana, /a, 100000", "no click", "bo, /b, 90000"]):
+        rows = [(i, "clicks", 0, i, f"2026-03-02 00:00:0{i}", value)]
+        lines = spark.createDataFrame(rows, "line_id long, topic string, kafka_partition int, kafka_offset long, at string, value string")
+        lines = lines.withColumn("ingest_ts", lines.at.cast("timestamp")).drop("at")
+        pq.write_table(lines.toArrow(), f"{source}/click_lines-{i}.parquet")
+        J.run_socket_late_flags(spark, source, out, max_files=1)
+    found = read_batches(spark, f"{out}/table").orderBy("line_id").select("line_id", "wm_ms", "is_late")
+    assert [tuple(row) for row in found.collect()] == [(0, None, False), (2, 97999, True)]
+
+
+def test_a_silent_feed_keeps_its_watermark(spark, tmp_path):
+    # Made up: after both feeds have delivered, one of them is silent for a micro-batch, then the other.
+    source = str(tmp_path / "source")
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
+    os.makedirs(source)
+    batches = [[("edge-a", 500), ("edge-b", 300)], [("edge-a", 700)], [("edge-b", 900)], [("edge-a", 800)]]
+    seq = 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for stream, ts in batch:
+            seq += 1
+            rows.append((seq, f"e{seq}", "ana", "/a", ts, 1000 + seq, stream))
+        views = spark.createDataFrame(rows, "seq long, event_uid string, user_name string, url string, ts_ms long, recv_ms long, stream string")
+        pq.write_table(views.toArrow(), f"{source}/page_views-{i}.parquet")
+        J.run_union_watermark(spark, source, out, max_files=1)
+    found = read_batches(spark, f"{out}/table").orderBy("seq").select("union_wm_ms")
+    assert [row[0] for row in found.collect()] == [None, None, 299, 299, 699]
