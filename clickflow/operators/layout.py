@@ -7,7 +7,9 @@ these relies on a count that adaptive execution could later coalesce:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators import prefix
@@ -21,6 +23,14 @@ def by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def side_by_side(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ()) -> DataFrame:
+    """Rows with equal ``keys`` next to each other in one task, sorted by ``order``, for operators that read on.
+
+    Adaptive execution may merge the partitions of an explicit repartitioning, but never splits them.
+    """
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
 def random_spread(df: DataFrame, n: int, row_id: str = "seq", seed: int = RANDOM_SEED) -> DataFrame:
     """Pseudo-random placement from a hash of a unique row id.
 

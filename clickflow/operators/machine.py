@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.operators.layout import side_by_side
 from clickflow.operators.prefix import BUCKET, with_arrival_bucket
 from clickflow.session import ship_package
 
@@ -52,14 +53,6 @@ class Machine:
         return {e: tuple(s in moves for s in self.states) for e, moves in self.moves.items()}
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """Rows with equal ``keys`` next to each other in one task, in order.
-
-    An explicit repartitioning is never split by adaptive execution.
-    """
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-
-
 def _values(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*(batch.column(name).to_pylist() for name in names))
 
@@ -97,7 +90,7 @@ def _maps(rows: DataFrame, machine: Machine, key: str, event: str, order: Sequen
 
     key_type = pa.string() if kind == "string" else pa.int64()
     needed = rows.select(key, BUCKET, event, *order)
-    return _grouped(needed, [key, BUCKET], order).mapInArrow(compose, f"`{key}` {kind}, {BUCKET} bigint, map array<int>")
+    return side_by_side(needed, [key, BUCKET], order).mapInArrow(compose, f"`{key}` {kind}, {BUCKET} bigint, map array<int>")
 
 
 def _entering(maps: DataFrame, machine: Machine, key: str) -> DataFrame:
@@ -117,7 +110,7 @@ def _entering(maps: DataFrame, machine: Machine, key: str) -> DataFrame:
             )
 
     kind = maps.schema[key].dataType.simpleString()
-    return _grouped(maps, [key], [BUCKET]).mapInArrow(apply, f"`{key}` {kind}, {BUCKET} bigint, {ENTERING} int")
+    return side_by_side(maps, [key], [BUCKET]).mapInArrow(apply, f"`{key}` {kind}, {BUCKET} bigint, {ENTERING} int")
 
 
 def followed(rows: DataFrame, machine: Machine, key: str, event: str, order: Sequence[str]) -> DataFrame:
@@ -153,5 +146,5 @@ def followed(rows: DataFrame, machine: Machine, key: str, event: str, order: Seq
             )
 
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
-    sorted_rows = _grouped(marked, [key, BUCKET], [F.desc_nulls_last(ENTERING), *order])
+    sorted_rows = side_by_side(marked, [key, BUCKET], [F.desc_nulls_last(ENTERING), *order])
     return sorted_rows.mapInArrow(follow, f"{schema}, stage string, fits boolean")

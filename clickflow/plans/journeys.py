@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.time import utc_date
 from clickflow.operators import prefix
+from clickflow.operators.accumulate import Digest, accumulated
 from clickflow.operators.running import keyed
-from clickflow.plans.patterns import distinct_actions, user_actions
+from clickflow.plans.patterns import ACTION_ORDER, distinct_actions, user_actions
 from clickflow.plans.profiles import first_deliveries, page_views
 
 EVENT_ORDER = ("ts_ms", "seq")
@@ -167,3 +168,79 @@ def retention(views: DataFrame) -> DataFrame:
 def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Of the users first seen on each day, how many come back on each later day."""
     return retention(page_views(spark, folder))
+
+
+ACTION_PATH_FLOW_SQL = """
+WITH a AS (
+  SELECT *, epoch_ms(ts_ms)::DATE AS action_date
+  FROM (SELECT DISTINCT action_seq, user_id, action, ts_ms FROM user_actions WHERE action IS NOT NULL)
+), f AS (
+  SELECT *, action = 'signin' OR coalesce(action_date <> lag(action_date) OVER w, true) AS fresh
+  FROM a WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, action_seq)
+), p AS (
+  SELECT *, sum(fresh::INT) OVER (PARTITION BY user_id ORDER BY ts_ms, action_seq) AS path FROM f
+), s AS (
+  SELECT *, row_number() OVER w AS step, lead(action) OVER w AS next_action
+  FROM p WINDOW w AS (PARTITION BY user_id, path ORDER BY ts_ms, action_seq)
+)
+SELECT action_date, step, action, next_action, count(*) AS paths FROM s GROUP BY ALL
+"""
+
+
+def path_flow(actions: DataFrame, start: str = "signin") -> DataFrame:
+    """How many paths go on from an action at a step to which next one, and how many end there (null).
+
+    A path starts at a user's first action of a date and at every ``start``.
+    """
+    this = F.struct("action", utc_date("ts_ms").alias("action_date"))
+    rows = keyed(actions, [prefix.previous_row("_before", ACTION_ORDER, this), prefix.running_count("_n")], "user_id", ACTION_ORDER)
+    dated = rows.withColumn("action_date", utc_date("ts_ms"))
+    fresh = (F.col("action") == start) | ~F.col("action_date").eqNullSafe(F.col("_before")["action_date"])
+    started = dated.withColumn("_start", F.when(fresh | F.col("_before").isNull(), F.col("_n")))
+    placed = keyed(started, [prefix.running_max("_first", F.col("_start"))], "user_id", ACTION_ORDER)
+    steps = placed.withColumn("step", F.col("_n") - F.col("_first") + 1)
+    # An action that does not start a path tells where the one before it went on to. The others at that step ended.
+    went_on = steps.filter("step > 1").select(
+        "action_date", (F.col("step") - 1).alias("step"), F.col("_before")["action"].alias("action"), F.col("action").alias("next_action")
+    )
+    flows = went_on.groupBy("action_date", "step", "action", "next_action").agg(F.count(F.lit(1)).alias("paths"))
+    place = ["action_date", "step", "action"]
+    all_paths = steps.groupBy(*place).agg(F.count(F.lit(1)).alias("paths"))
+    gone = flows.groupBy(*place).agg((-F.sum("paths")).alias("paths"))
+    ended = all_paths.unionByName(gone).groupBy(*place).agg(F.sum("paths").alias("paths")).filter("paths > 0")
+    return flows.unionByName(ended.withColumn("next_action", F.lit(None).cast("string")))
+
+
+def action_path_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths that users take through each day, step by step."""
+    actions = user_actions(spark, folder).select("action_seq", "user_id", "action", "ts_ms").filter("action IS NOT NULL")
+    return path_flow(distinct_actions(actions))
+
+
+# Exact counts, and for each estimate the bounds that a rank error of one percent allows.
+PAGE_DWELL_BOUNDS_SQL = f"""
+WITH v AS (
+  SELECT * FROM page_views QUALIFY row_number() OVER (PARTITION BY event_uid ORDER BY recv_ms, seq) = 1
+), d AS (
+  SELECT url, lead(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, seq) - ts_ms AS dwell FROM v
+), l AS (
+  SELECT url, count(*) AS n, list(dwell ORDER BY dwell) AS d FROM d
+  WHERE url IS NOT NULL AND dwell < {VISIT_GAP_MS} GROUP BY url
+)
+SELECT url, n,
+       d[greatest(1, floor(0.49::DECIMAL(3,2) * n))::INT] AS median_low, d[ceil(0.51::DECIMAL(3,2) * n)::INT] AS median_high,
+       d[greatest(1, floor(0.89::DECIMAL(3,2) * n))::INT] AS p90_low, d[ceil(0.91::DECIMAL(3,2) * n)::INT] AS p90_high
+FROM l
+"""
+
+
+def page_dwell_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of the time until the user's next view, for each page.
+
+    A redelivered view counts once; a pause of an hour or more is no dwell time.
+    """
+    views = first_deliveries(page_views(spark, folder)).select("seq", "user_name", "url", "ts_ms")
+    rows = keyed(views, [prefix.previous_row("_before", EVENT_ORDER, F.struct("url", "ts_ms"))], order=EVENT_ORDER)
+    dwell = rows.select(F.col("_before")["url"].alias("url"), F.try_subtract("ts_ms", F.col("_before")["ts_ms"]).alias("dwell"))
+    timed = dwell.filter(F.col("url").isNotNull() & (F.col("dwell") < VISIT_GAP_MS))
+    return accumulated(timed, "url", "dwell", Digest({"median_ms": 0.5, "p90_ms": 0.9}, "timed_views"))

@@ -453,3 +453,9 @@ __all__ = [
     "user_final_stats",
     "user_click_history",
 ]
+
+
+# Every click with its place in its user's history, as the per-user state job saves it.
+SAVED_CLICKS_SQL = """
+SELECT user_name, row_number() OVER (PARTITION BY user_name ORDER BY recv_ms, seq) AS pos, seq, url, ts_ms FROM page_views
+"""
