@@ -11,7 +11,6 @@ which of the other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,16 +93,14 @@ class _Side:
     def __init__(self, file: TokenizerFile, adds_space: bool, closing: str) -> None:
         self.encoder, self.lead = encoder(file), "" if adds_space else " "
         self.bytes = token_bytes(self.encoder, file.library)
-        self.lengths = np.diff(np.frombuffer(self.bytes.buffers()[1], np.int64, self.encoder.size + 1))
+        self.lengths = np.diff(np.frombuffer(self.bytes.buffers()[1], np.int64, self.encoder.size + 1)).astype(np.int32)
         #: Every id before a comma, before the sign that closes this side of a group, and at the very end.
         self.written = [f"{i}{sign}" for sign in (",", closing, "") for i in range(self.encoder.size)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All tokens one after the other, and how many each text has."""
         found = self.encoder.ids([self.lead + text if text else "" for text in texts])
-        counts = np.array([sum(map(len, parts)) for parts in found], np.int64)
-        flat = chain.from_iterable(chain.from_iterable(found))
-        return np.fromiter(flat, np.int32, int(counts.sum())), counts
+        return np.frombuffer(b"".join(found), np.int32), np.array([len(ids) // 4 for ids in found], np.int64)
 
     def joined(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of tokens, put together."""
@@ -130,7 +127,7 @@ def _align(part: int, rows: pa.RecordBatch, a: _Side, b: _Side, written: pa.Arra
     a_ids, b_ids = a_ids[np.repeat(good, a_counts)], b_ids[np.repeat(good, b_counts)]
     a_counts, b_counts = a_counts * good, b_counts * good
     a_bounds, b_bounds = _bounds(a_counts), _bounds(b_counts)
-    a_ends, b_ends = np.cumsum(a.lengths[a_ids]), np.cumsum(b.lengths[b_ids])
+    a_ends, b_ends = (np.cumsum(side.lengths[ids], dtype=np.int32) for side, ids in ((a, a_ids), (b, b_ids)))
 
     some = a_counts > 0
     a_last, b_last = shared_cuts(a_ends, b_ends, a_bounds[:-1][some], a_bounds[1:][some])

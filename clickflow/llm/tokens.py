@@ -63,7 +63,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer)
         for rows in in_shares(batches, "text", SHARE_BYTES):
-            counts = [sum(map(len, found)) for found in known.ids(rows.column("text").to_pylist())]
+            counts = [len(ids) // 4 for ids in known.ids(rows.column("text").to_pylist())]
             yield pa.record_batch([rows.column("digest"), pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
 
     added = f"{folder}/added={uuid.uuid4().hex}"

@@ -11,6 +11,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A space after a character that is none: no token reaches across its left side.
-CUT = re.compile(r"(?<=\S)(?= )")
+CUT = re.compile(r"(?<=\S)(?= \S)")
 #: White space before a space. In a text without these, every space is such a place.
 SPACED = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
 #: Stretches of text that a worker remembers before it starts again, and the longest of them.
@@ -58,7 +59,7 @@ class Encoder:
     """Token ids of texts, without tokens added at the begin or end, truncation or padding."""
 
     def __init__(self, file: TokenizerFile) -> None:
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         if file.library == "tokenizers":
             self._load_tokenizers(file)
         else:
@@ -73,7 +74,7 @@ class Encoder:
         model.no_truncation()
         model.no_padding()
         model.encode_special_tokens = file.plain
-        self.encode = lambda texts: [tuple(e.ids) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+        self.encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
         self.piece, self.size = model.id_to_token, model.get_vocab_size()
         about = json.loads(file.data)
         splitter = about["pre_tokenizer"] or {}
@@ -84,38 +85,48 @@ class Encoder:
             and not splitter["add_prefix_space"]
             and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in about["added_tokens"])
         )
+        self.cut_space = " "
 
     def _load_sentencepiece(self, file: TokenizerFile) -> None:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_proto=file.data)
-        self.encode = lambda texts: list(map(tuple, model.encode(texts, num_threads=1)))
+        self.encode = lambda texts: model.encode(texts, num_threads=1)
         self.piece, self.size = model.id_to_piece, model.get_piece_size()
         self.is_byte = model.is_byte
-        self.cuts = False
+        # The model puts a space before each text, which stands for the one at the cut.
+        a, b, spaced = self.encode(["a", "b", " b"])
+        self.cuts = (
+            self.encode(["a b", "a  b"]) == [a + b, a + spaced]
+            and b != spaced
+            and not any("▁" in self.piece(i).lstrip("▁") for i in range(self.size))
+        )
+        self.cut_space = ""
 
     def stretches(self, text: str) -> list[str]:
-        """Parts of a text whose tokens, put together, are those of the text."""
+        """Parts of a text whose tokens, put together, are those of the text; but for the first, without their space."""
         if not self.cuts:
             return [text]
-        if any(pair in text for pair in SPACED):
-            return CUT.split(text)
-        first, *others = text.split(" ")
-        return [first, *(" " + part for part in others)]
+        if any(pair in text for pair in SPACED) or not self.cut_space and text != text.strip(" "):
+            first, *others = CUT.split(text)
+            return [first, *(part[1:] for part in others)]
+        return text.split(" ")
 
-    def ids(self, texts: list[str]) -> list[list[tuple[int, ...]]]:
-        """For each text its token ids, in one tuple for each stretch."""
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text, as 32-bit integers one after the other."""
         parts = [self.stretches(text) for text in texts]
+        firsts = [array("i", ids).tobytes() for some in _shares([p.pop(0) for p in parts]) for ids in self.encode(some)]
         new = list(set().union(*parts).difference(self.known))
         for some in _shares(new):
-            self.known.update(zip(some, self.encode(some)))
-        found = [list(map(self.known.__getitem__, some)) for some in parts]
+            found = self.encode([self.cut_space + part for part in some] if self.cut_space else some)
+            self.known.update(zip(some, (array("i", ids).tobytes() for ids in found)))
+        joined = [first + b"".join(map(self.known.__getitem__, some)) for first, some in zip(firsts, parts)]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         for part in new:
             if len(part) > LONGEST:
                 self.known.pop(part, None)
-        return found
+        return joined
 
 
 def _shares(texts: list[str]) -> Iterator[list[str]]:

@@ -33,8 +33,7 @@ TEXTS = [
 def tokens_of(file, text, lead):
     known = encoder(file)
     table = alignment.token_bytes(known, file.library).to_pylist()
-    ids = [i for part in known.ids([lead + text])[0] for i in part]
-    return [(i, table[i]) for i in ids]
+    return [(i, table[i]) for i in known.encode([lead + text])[0]]
 
 
 def spans(tokens):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,8 +75,8 @@ def test_an_empty_table_has_no_counts(spark, tmp_path):
 def test_stretches_encode_like_whole_texts(name):
     encoder = Encoder(TokenizerFile.read(name))
     texts = [t or "" for t in TEXTS] + [a + b + c for a in "a.\n 　\x1c" for b in " \n\t　" for c in ("  b", " b", "\n b")]
-    joined = [[i for part in found for i in part] for found in encoder.ids(texts)]
-    assert joined == [list(ids) for ids in encoder.encode(texts)]
+    texts += ["  ", " a", "a ", " a b", "a b ", " a  b "]
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder.ids(texts)] == encoder.encode(texts)
 
 
 def test_document_tokens_flags_long_texts(spark, small_dir, tmp_path):
