@@ -172,16 +172,21 @@ def mixed_texts(docs: DataFrame, weights: Sequence[float], seed: int = 17) -> Da
 
     ``slot`` is the first slot that takes words from this use; sorted by it, rows
     are in the order of the mix. A text that a target cuts short holds only the
-    words that are taken, joined by spaces.
+    words that are taken, joined by spaces. Columns of ``docs`` called ``lap`` or
+    ``slot`` are replaced.
     """
     _, segments = mix(docs, weights, seed=seed)
     uses = segments.groupBy("doc_id", "copy", "lap").agg(F.min("slot").alias("slot"), F.max("end_word").alias("end_word"))
     key = F.struct("doc_id", "copy")
-    numbered = _numbered(docs.select("*"), seed).withColumn("_key", key)
+    # The other columns travel as one, so that their names cannot clash.
+    others = [c for c in docs.columns if c not in ("text", "lap", "slot")]
+    row = F.struct(*(F.col(f"`{c}`") for c in others)).alias("_row")
+    numbered = _numbered(docs.select("doc_id", "source", "text", row), seed).withColumn("_key", key)
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("end_word").cast("int"))
     text = F.when(F.col("end_word") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("text"))
     used = numbered.join(uses.select(key.alias("_key"), "lap", "slot", "end_word"), "_key").withColumn("text", text)
-    return used.select(*docs.columns, "lap", "slot")
+    columns = (F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns if c == "text" or c in others)
+    return used.select(*columns, "lap", "slot")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,9 +156,14 @@ def flags(keys: np.ndarray, answers: pa.Table, shards: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, bool)
 
 
+def by_id(table: pa.Table) -> pa.Table:
+    """The rows of a part in order of ``doc_id``, null first, as the parts are."""
+    return table.take(pc.sort_indices(table.column("doc_id"), null_placement="at_start"))
+
+
 def text_bytes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The documents of a part in order of id: ids, all text as UTF-8 bytes, and where each text starts, and the end."""
-    table = table.sort_by("doc_id") if table.num_rows > 1 else table
+    table = by_id(table) if table.num_rows > 1 else table
     ids = table.column("doc_id").cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
     texts = table.column("text").cast(pa.large_binary()).fill_null(b"").combine_chunks()
     texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts

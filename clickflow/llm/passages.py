@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from clickflow.llm.common import table
 from clickflow.llm.parts import (
-    ASKED, PART_BYTES, answered, covered, distinct, flags, in_parts, mixed, packed, text_bytes, windows,
+    ASKED, PART_BYTES, answered, by_id, covered, distinct, flags, in_parts, mixed, packed, text_bytes, windows,
 )
 from clickflow.llm.suffixes import in_earlier_parts
 from clickflow.session import ship_package
@@ -91,7 +91,7 @@ def without_repeats(docs: DataFrame, width: int = EDGE_WORDS, part_bytes: int =
         repeated = flags(keys, answers, shards)[place] | (ids[doc[at]] > ids[doc[at[first]]][place])
         gone = covered(at[repeated], width, len(begin))
         bounds = np.searchsorted(doc, np.arange(len(ids) + 1))
-        raw, texts = data.tobytes(), table.sort_by("doc_id").column("text").to_pylist()
+        raw, texts = data.tobytes(), by_id(table).column("text").to_pylist()
         rows = []
         for i, text in enumerate(texts):
             some = slice(bounds[i], bounds[i + 1])
@@ -101,7 +101,7 @@ def without_repeats(docs: DataFrame, width: int = EDGE_WORDS, part_bytes: int =
             rows.append((len(left) + removed, removed, kept, hashlib.sha256(joined).hexdigest()))
         columns = list(zip(*rows)) or [()] * 4
         kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
-        table = table.sort_by("doc_id")
+        table = by_id(table)
         found = [pa.array(c, k) for c, k in zip(columns, kinds)]
         return pa.table([table.column("doc_id"), *found, table.column("others")], names=result.names)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.common import table
 from clickflow.llm.parts import (
-    ASKED, PART_BYTES, among, answered, covered, distinct, flags, in_other_parts, in_parts, mixed, packed, text_bytes,
+    ASKED, PART_BYTES, among, answered, by_id, covered, distinct, flags, in_other_parts, in_parts, mixed, packed, text_bytes,
 )
 from clickflow.session import ship_package
 
@@ -209,7 +209,7 @@ def without_repeats(
         columns = list(zip(*rows)) or [()] * 5
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())
         return pa.table(
-            [table.sort_by("doc_id").column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+            [by_id(table).column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
         )
 

@@ -126,6 +126,7 @@ def learn(texts: DataFrame) -> Lexicon:
 
     Rows of ``part`` 0 do not choose terms; the logistic function is fitted to
     them, so it sees how often terms occur by chance. Without any toxic or any harmless text nothing is learned and every score is low.
+    Without a row of ``part`` 0 the function of a new :class:`Lexicon` stays.
     """
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,6 +207,8 @@ def learn(texts: DataFrame) -> Lexicon:
     for row in seen:
         phrases[row.toxic].update(zip(row.phrases, row.starts))
     excused = {p: s for (p, s), n in phrases[0].items() if n >= EXCEPTION_TEXTS and not phrases[1][(p, s)]}
+    if not seen:
+        return Lexicon(weights)
     coefficients = _logistic(np.array([row.x for row in seen]), np.array([row.toxic for row in seen], float))
     return Lexicon(weights, excused, coefficients)
 

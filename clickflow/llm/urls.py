@@ -97,11 +97,11 @@ def judge(pages: DataFrame, listings: DataFrame, default: str = "allow") -> Data
     hits = (
         possible.join(listed.select("key", "rule", F.col("verdict").alias("found")), "key")
         .groupBy("host", "path")
-        .agg(F.max(F.struct(F.length("rule"), "rule", "found")).alias("best"))
+        .agg(F.max(F.struct(F.length("rule"), "rule", "found")).alias("_best"))
     )
     return (
         judged.drop("rule", "verdict")
         .join(hits, ["host", "path"], "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.found", F.lit(default))})
-        .drop("best")
+        .withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.found", F.lit(default))})
+        .drop("_best")
     )
