@@ -724,7 +724,8 @@ def run_periodic_user_pv(spark, source, out, period_ms=10_000, delay="0 seconds"
     """Per-user cumulative page views on event-time timers every ``period_ms``.
 
     Clicks behind the watermark are dropped by Spark before the processor
-    sees them; ``delay`` sets how much disorder is tolerated.
+    sees them; ``delay`` sets how much disorder is tolerated. ``out/table``
+    holds spans of ticks with one count, which :func:`periodic_ticks` lists.
     """
     use_rocksdb_state(spark)
     ship_package(spark)
@@ -735,7 +736,7 @@ def run_periodic_user_pv(spark, source, out, period_ms=10_000, delay="0 seconds"
     )
     ticks = views.groupBy("user_name").transformWithStateInPandas(
         statefulProcessor=P.PeriodicPageViews(period_ms),
-        outputStructType="user_name string, tick_ms bigint, pv bigint",
+        outputStructType="user_name string, first_ms bigint, last_ms bigint, pv bigint",
         outputMode="Append",
         timeMode="EventTime",
     )
@@ -743,10 +744,16 @@ def run_periodic_user_pv(spark, source, out, period_ms=10_000, delay="0 seconds"
     return _finish(writer, out, trigger_s)
 
 
+def periodic_ticks(spark: SparkSession, out: str, period_ms: int = 10_000) -> DataFrame:
+    """One row per tick that :func:`run_periodic_user_pv` has reported under ``out``."""
+    spans = spark.read.schema("user_name string, first_ms bigint, last_ms bigint, pv bigint").parquet(f"{out}/table")
+    return spans.select("user_name", F.explode(F.sequence("first_ms", "last_ms", F.lit(period_ms))).alias("tick_ms"), "pv")
+
+
 def stream_periodic_user_pv(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "stream_periodic_user_pv")
     run_periodic_user_pv(spark, folder, out)
-    return spark.read.parquet(f"{out}/table").select("user_name", "tick_ms", "pv")
+    return periodic_ticks(spark, out)
 
 
 # --------------------------------------------------------------------------- combined watermark

@@ -176,7 +176,7 @@ def test_periodic_user_pv_stream_matches_batch_ticks(spark, small_dir):
 
     out = f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
     J.run_periodic_user_pv(spark, small_dir, out)
-    stream = spark.read.parquet(f"{out}/table").select("user_name", "tick_ms", "pv")
+    stream = J.periodic_ticks(spark, out)
     batch = T.periodic_user_pv(spark, small_dir)
     hi = spark.read.parquet(os.path.join(small_dir, "page_views.parquet")).agg({"ts_ms": "max"}).first()[0]
     assert batch.exceptAll(stream).count() == 0
