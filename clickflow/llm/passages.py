@@ -1,9 +1,9 @@
-"""Remove passages of words that an earlier document already has, by a de Bruijn graph of word windows.
+"""Remove passages of words that an earlier document already has.
 
-Every window of consecutive words is an edge of the graph, from its first words
-to its last. An edge that documents share is found by its hash, through the
-lists of :mod:`clickflow.llm.parts`. Within a document, edges that follow each
-other and are all repeated form one path, and the words under the path go.
+Every window of consecutive words has a hash. Windows that documents share are
+found through the lists of :mod:`clickflow.llm.parts`, and the words under the
+repeated windows of a document go. Windows count as equal if their 64-bit
+hashes are.
 """
 
 from __future__ import annotations
