@@ -12,9 +12,12 @@ import inspect
 from pyspark.sql import SparkSession
 
 from clickflow.plans import (
+    erasure,
     ingest,
+    journeys,
     lateness,
     layout,
+    orders,
     patterns,
     profiles,
     running,
@@ -24,9 +27,11 @@ from clickflow.plans import (
     words,
 )
 from clickflow.operators.shape import show_labelled
+from clickflow.streaming import event_windows, live_rules, rekey, saved_state
 from clickflow.streaming import jobs as streaming
 
-MODULES = (running, shaping, words, lateness, windows, ingest, patterns, timers, profiles, layout, streaming)
+BATCH = (running, shaping, words, lateness, windows, ingest, patterns, timers, profiles, layout, journeys, orders, erasure)
+MODULES = (*BATCH, streaming, event_windows, live_rules, rekey, saved_state)
 
 
 def jobs() -> dict:
