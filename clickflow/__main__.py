@@ -27,11 +27,11 @@ from clickflow.plans import (
     words,
 )
 from clickflow.operators.shape import show_labelled
-from clickflow.streaming import event_windows, live_rules, rekey, saved_state
+from clickflow.streaming import baskets, event_windows, live_rules, rekey, saved_state
 from clickflow.streaming import jobs as streaming
 
 BATCH = (running, shaping, words, lateness, windows, ingest, patterns, timers, profiles, layout, journeys, orders, erasure)
-MODULES = (*BATCH, streaming, event_windows, live_rules, rekey, saved_state)
+MODULES = (*BATCH, streaming, baskets, event_windows, live_rules, rekey, saved_state)
 
 
 def jobs() -> dict:
