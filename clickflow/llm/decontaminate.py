@@ -4,11 +4,14 @@ A seed is a fixed mask over consecutive words; words under a 0 are ignored.
 Every place of every text is hashed under each mask. A place of a document and
 a place of an item with equal hashes are a hit, and the words around the hit are
 compared one by one. :data:`SEEDS` catch each run of 13 words in which any two
-differ.
+differ. Items with fewer words get masks of their own length, of which one misses
+every change that is allowed.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +40,15 @@ def seed_hash(hashes: Column, place: Column, seed: str) -> Column:
     return F.when(kept[-1].isNotNull(), F.xxhash64(F.lit(int(seed, 2)), *kept))
 
 
+def whole_seeds(length: int, changes: int) -> list[str]:
+    """Masks over all ``length`` words of an item; wherever ``changes`` words differ, one mask ignores them all."""
+    groups = changes + 2
+    return [
+        "".join("0" if i * groups // length in ignored else "1" for i in range(length))
+        for ignored in itertools.combinations(range(groups), changes)
+    ]
+
+
 def pair_hash(hashes: Column, place: Column) -> Column:
     """A cheap hash of the two words at ``place``."""
     return F.get(hashes, place).bitwiseXOR(F.shiftleft(F.get(hashes, place + 1), 1))
@@ -69,6 +81,43 @@ def _around(hashes: Column, place: Column, margin: int, span: int) -> Column:
     return F.transform(F.sequence(place - margin, place + span + margin - 1), lambda i: F.when(i >= 0, F.get(hashes, i)))
 
 
+def _whole_items(docs: DataFrame, items: DataFrame, lengths: Sequence[int], share: float) -> DataFrame:
+    """Places of documents where a whole item of one of these few ``lengths`` stands, ``share`` of its words equal.
+
+    Both inputs have their words as ``hashes``.
+    """
+    hashes = F.col("hashes")
+    needed = {n: math.ceil(n * share) for n in lengths}
+    seeds = [(n, seed) for n in lengths for seed in whole_seeds(n, n - needed[n])]
+    start = F.lit(0)
+    codes = F.array(*(F.when(F.size(hashes) == n, seed_hash(hashes, start, seed)) for n, seed in seeds))
+    known = items.select("item_id", hashes.alias("item_words"), F.explode(F.array_compact(codes)).alias("code"))
+    with constant(_screen(known.select("code"))) as screen:
+        test = lambda code: F.get(screen, _long(code)).bitwiseAND(_bit(code)) != 0
+
+        def hits(length: int, seed: str) -> Column:
+            last = F.size(hashes) - length
+            places = F.when(last >= 0, F.sequence(F.lit(0), last))
+            found = F.filter(places, lambda i: test(seed_hash(hashes, i, seed)))
+            hit = lambda i: F.struct(i.alias("place"), seed_hash(hashes, i, seed).alias("code"), F.slice(hashes, i + 1, length).alias("words"))
+            return F.coalesce(F.transform(found, hit), F.array())
+
+        places = docs.select("doc_id", F.explode(F.flatten(F.array(*(hits(*seed) for seed in seeds)))).alias("hit"))
+    equal = F.aggregate(F.zip_with("hit.words", "item_words", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+    length = F.size("item_words")
+    return (
+        places.join(known, (F.col("hit.code") == known.code) & (F.size("hit.words") == length))
+        .withColumn("equal", equal)
+        .filter(F.col("equal") >= F.ceil(length * share))
+        .groupBy("doc_id", "item_id")
+        .agg(
+            F.min("hit.place").alias("first_word"),
+            F.max(F.col("hit.place") + length).alias("end_word"),
+            F.max("equal").alias("equal_words"),
+        )
+    )
+
+
 def overlaps(
     docs: DataFrame,
     items: DataFrame,
@@ -82,9 +131,8 @@ def overlaps(
     Returns one row per pair: ``doc_id``, ``item_id``, ``first_word`` and
     ``end_word`` of the part of the document that overlaps, and ``equal_words``,
     the most equal words found in one comparison. An item with fewer words must
-    occur whole, with the same share of equal words; one shorter than the
-    shortest seed never matches, nor does a null or empty text. Repeated rows
-    change nothing.
+    occur whole, with the same share of equal words, so one of up to four words
+    unchanged. A null or empty text never matches. Repeated rows change nothing.
     """
     span = max(map(len, seeds))
     margin = words - 1
@@ -97,14 +145,15 @@ def overlaps(
             )
         )
     )
-    whole = items.select("item_id", word_hashes(F.col("text")).alias("hashes")).distinct()
+    listed = items.select("item_id", word_hashes(F.col("text")).alias("hashes")).distinct()
+    whole = listed.filter(F.size("hashes") >= words)
     known = (
         whole.select("item_id", "hashes", F.explode(coded(_places(hashes))).alias("hit"))
         .filter("hit.code is not null")
         .select(
             F.col("hit.code").alias("code"),
             "item_id",
-            F.least(F.size("hashes"), F.lit(words)).alias("needed"),
+            F.lit(words).alias("needed"),
             _around(hashes, F.col("hit.place"), margin, span).alias("item_words"),
         )
     )
@@ -138,7 +187,7 @@ def overlaps(
     # Of the comparisons with the most equal words, the first and the last bound the overlap.
     first = F.array_min(F.filter("runs", lambda run: run["equal"] == F.col("best.equal")))["start"]
     word = lambda start: F.greatest(F.col("place") - margin + start - 1, F.lit(0))
-    return (
+    found = (
         hits.join(known, "code")
         .withColumn("equal", equal)
         .withColumn("runs", runs)
@@ -151,6 +200,12 @@ def overlaps(
             F.max("best.equal").alias("equal_words"),
         )
     )
+    short = listed.filter(F.size("hashes").between(1, words - 1))
+    lengths = sorted(row[0] for row in short.select(F.size("hashes")).distinct().collect())
+    if not lengths:
+        return found
+    texts = docs.select("doc_id", word_hashes(F.col("text")).alias("hashes"))
+    return found.union(_whole_items(texts, short, lengths, share))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

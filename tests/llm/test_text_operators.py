@@ -161,6 +161,31 @@ def test_decontamination_tolerates_changed_words(spark):
     assert [(r.first_word, r.end_word) for r in got if r.doc_id == 1] == [(50, 80)]
 
 
+def test_short_items_match_brute_force(spark):
+    rng = random.Random(11)
+    items, rows = [], [(0, None, "a"), (1, "", "a")]
+    for length in range(1, 14):
+        item = [f"w{length}x{i}" for i in range(length)]
+        items.append((length, " ".join(item)))
+        for changes in range(min(3, length) + 1):
+            for changed in itertools.islice(itertools.combinations(range(length), changes), 20):
+                text = ["other" if i in changed else w for i, w in enumerate(item)]
+                around = rng.choices(WORDS, k=3) if len(rows) % 2 else []
+                rows.append((len(rows), " ".join(around + text + around), "a"))
+    rows.append((len(rows), "w5x0 w5x1 w5x2 w5x3", "a"))
+    expected = set()
+    for (doc, text, _), (item_id, item) in itertools.product(rows, items):
+        words, item = (text or "").split(), item.split()
+        n = len(item)
+        equal = [sum(a == b for a, b in zip(words[i : i + n], item)) for i in range(len(words) - n + 1)]
+        if max(equal, default=0) * 10 >= 8 * n:
+            expected.add((doc, item_id, max(equal), equal.index(max(equal))))
+    table = spark.createDataFrame([*items, (99, ""), (98, None), items[2]], "item_id long, text string")
+    got = decontaminate.overlaps(spark.createDataFrame(rows, DOCS), table).collect()
+    assert {(r.doc_id, r.item_id, r.equal_words) for r in got} == {e[:3] for e in expected}
+    assert {(r.doc_id, r.item_id, r.first_word) for r in got if r.item_id < 13} == {(d, i, at) for d, i, _, at in expected if i < 13}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that quote the marks of the template.
     odd = "<|end|> a|> <\\| \\ <"
