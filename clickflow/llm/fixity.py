@@ -18,8 +18,6 @@ from clickflow.llm.common import settled
 FILE_PAGES = 1_000
 LEAF_BYTES = 65_536
 FANOUT = 16
-#: Leaves reserved for each file, so that leaves of all files have one order: files of up to 64 GB.
-FILE_LEAVES = FANOUT**5
 
 
 def warc_record(url: Column, html: Column, date: str) -> Column:
@@ -58,19 +56,36 @@ def with_offsets(records: DataFrame, key: str, file_pages: int = FILE_PAGES) ->
     )
 
 
-def _nodes(rows: DataFrame, node: Column, *content: str) -> DataFrame:
+def _nodes(rows: DataFrame, place: list[Column], *content: str) -> DataFrame:
     """Hash the ordered ``content`` of every node of every copy."""
     entries = F.transform(F.array_sort(F.collect_list(F.struct(*content))), lambda e: F.concat_ws(":", *(e[c] for c in content)))
-    return rows.groupBy("copy", node.alias("node")).agg(F.sha2(F.array_join(entries, "\n"), 256).alias("hash"))
+    return rows.groupBy("copy", *place).agg(F.sha2(F.array_join(entries, "\n"), 256).alias("hash"))
+
+
+def _steps(files: tuple[int, int], last_part: int, fanout: int) -> list[str]:
+    """What each level above the leaves joins: parts of a file until it is one node, then files."""
+    steps = []
+    while last_part:
+        last_part //= fanout
+        steps.append("part")
+    while files[0] != files[1]:
+        files = tuple(n // fanout if n >= 0 else -(-n // fanout) for n in files)
+        steps.append("file")
+    return steps
+
+
+def _above(step: str, fanout: int) -> list[Column]:
+    """The node above one. ``div`` rounds towards zero, so files numbered below and above zero also meet in one root."""
+    return [F.expr(f"{name} div {fanout}" if name == step else name).alias(name) for name in ("file", "part")]
 
 
 def _differing(nodes: DataFrame) -> DataFrame:
     """Nodes that are not the same in both copies."""
     return (
-        nodes.groupBy("node")
+        nodes.groupBy("file", "part")
         .agg(F.min("hash").alias("_lo"), F.max("hash").alias("_hi"), F.count("*").alias("_n"))
         .filter("_n < 2 or _lo <> _hi")
-        .select("node")
+        .select("file", "part")
     )
 
 
@@ -94,18 +109,18 @@ def audit(
         .agg(F.min("length").alias("length"), F.min(F.coalesce("digest", F.lit(""))).alias("digest")),
         "archive-records",
     )
-    # Leaves count from the first file of both copies: below zero, nodes would never meet in one root.
-    first = records.agg(F.min("file")).first()[0] or 0
-    records = records.withColumn("leaf", (F.col("file") - first) * FILE_LEAVES + F.floor(F.col("offset") / leaf_bytes))
-    levels = [settled(_nodes(records, F.col("leaf"), "offset", "file", "length", "digest"), "archive-leaves")]
-    while levels[-1].groupBy("copy").count().agg(F.max("count")).first()[0] not in (None, 1):
-        levels.append(settled(_nodes(levels[-1], F.floor(F.col("node") / fanout), "node", "hash"), "archive-nodes"))
+    records = records.withColumn("part", F.floor(F.col("offset") / leaf_bytes))
+    first, last, parts = records.agg(F.min("file"), F.max("file"), F.max("part")).first()
+    steps = _steps((first, last), parts, fanout)
+    levels = [settled(_nodes(records, [F.col("file"), F.col("part")], "offset", "length", "digest"), "archive-leaves")]
+    for step in steps:
+        levels.append(settled(_nodes(levels[-1], _above(step, fanout), "file", "part", "hash"), "archive-nodes"))
     differing = _differing(levels.pop())
-    while levels:
-        parents = settled(differing, "archive-differences").withColumnRenamed("node", "_parent")
-        children = levels.pop()
-        differing = _differing(children.join(parents, F.floor(children.node / fanout) == parents._parent, "left_semi"))
-    damaged = records.join(differing, records.leaf == differing.node, "left_semi")
+    for step in reversed(steps):
+        parents = settled(differing, "archive-differences").toDF("_file", "_part")
+        above = levels.pop().select("*", *(c.alias(f"_{name}") for c, name in zip(_above(step, fanout), ("file", "part"))))
+        differing = _differing(above.join(parents, ["_file", "_part"], "left_semi"))
+    damaged = records.join(differing, ["file", "part"], "left_semi")
     digest = lambda copy: F.max(F.when(F.col("copy") == copy, F.col("digest")))
     status = F.when(F.col("replica_digest").isNull(), "missing").when(F.col("digest").isNull(), "extra").otherwise("altered")
     return (

@@ -237,6 +237,28 @@ def test_archive_audit_takes_null_and_negative_keys(spark):
     assert {tuple(r) for r in found} == {(None, "altered"), (-5_000, "missing")}
 
 
+def test_archive_audit_takes_ids_from_the_whole_range(spark):
+    keys = [-(2**63), -(2**40), 3, 2**40, 2**62, 2**63 - 1]
+    laid = fixity.with_offsets(spark.createDataFrame([(k, 100, str(k)) for k in keys], "id long, length long, digest string"), "id")
+    broken = laid.filter(F.col("id") != keys[0]).withColumn("digest", F.when(F.col("id") == keys[-1], "0").otherwise(F.col("digest")))
+    found = fixity.audit(laid, broken).join(laid, ["file", "offset"]).select("id", "status").collect()
+    assert {tuple(r) for r in found} == {(keys[0], "missing"), (keys[-1], "altered")}
+
+
+def test_archive_audit_equals_a_full_comparison(spark):
+    rng = random.Random(3)
+    copies = [[], []]
+    for file, offset in itertools.product((-40, -1, 0, 5, 700), range(0, 3000, 100)):
+        digest = str(rng.random())
+        for rows in copies:
+            if rng.random() > 0.03:
+                rows.append((file, offset, 100, digest if rng.random() > 0.03 else "damaged"))
+    tables = [spark.createDataFrame(rows, "file long, offset long, length long, digest string") for rows in copies]
+    got = {(r.file, r.offset, r.digest, r.replica_digest) for r in fixity.audit(*tables, leaf_bytes=250, fanout=3).collect()}
+    one, two = ({row[:2]: row[3] for row in rows} for rows in copies)
+    assert got == {(*at, one.get(at), two.get(at)) for at in one.keys() | two.keys() if one.get(at) != two.get(at)}
+
+
 def test_mix_meets_targets(spark):
     rows = made_up_documents(4, 200)
     docs = spark.createDataFrame([*rows, rows[20], (None, "a b", "b")], DOCS)
