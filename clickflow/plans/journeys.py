@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.time import utc_date
 from clickflow.operators import prefix
 from clickflow.operators.accumulate import Digest, accumulated
+from clickflow.operators.leading import leading_events
 from clickflow.operators.running import keyed
 from clickflow.plans.patterns import ACTION_ORDER, distinct_actions, user_actions
 from clickflow.plans.profiles import first_deliveries, page_views
@@ -147,6 +148,29 @@ def purchase_last_page(spark: SparkSession, folder: str) -> DataFrame:
     return last_page_before(distinct_actions(purchases), page_views(spark, folder))
 
 
+#: Actions that share in a purchase: so many of the last ones, within so long a time.
+PURCHASE_STEPS = 5
+PURCHASE_LOOKBACK_MS = 3_600_000
+
+PURCHASE_STEPS_SQL = f"""
+WITH a AS (
+  SELECT *, row_number() OVER w AS i, count(*) FILTER (action = 'purchase') OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS bought
+  FROM (SELECT DISTINCT action_seq, user_id, action, ts_ms FROM user_actions)
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, action_seq)
+)
+SELECT p.user_id, p.action_seq AS purchase_seq, CAST(p.i - s.i AS INTEGER) AS step, s.action_seq, s.action, p.ts_ms - s.ts_ms AS before_ms
+FROM a p JOIN a s ON s.user_id = p.user_id AND s.bought = p.bought AND s.i BETWEEN p.i - {PURCHASE_STEPS} AND p.i - 1
+WHERE p.action = 'purchase' AND p.ts_ms - s.ts_ms <= {PURCHASE_LOOKBACK_MS}
+"""
+
+
+def purchase_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The actions that led to each purchase: up to five since the last purchase, at most an hour before it."""
+    actions = distinct_actions(user_actions(spark, folder).select("action_seq", "user_id", "action", "ts_ms"))
+    found = leading_events(actions, "user_id", "action", "ts_ms", "action_seq", "purchase", PURCHASE_STEPS, PURCHASE_LOOKBACK_MS)
+    return found.withColumnsRenamed({"goal_id": "purchase_seq", "id": "action_seq", "event": "action"})
+
+
 USER_RETENTION_SQL = """
 WITH d AS (SELECT DISTINCT user_name, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS active FROM page_views),
 c AS (SELECT active, min(active) OVER (PARTITION BY user_name) AS cohort_date FROM d)

@@ -13,6 +13,7 @@ JOBS = [
     (J.purchase_last_page, J.PURCHASE_LAST_PAGE_SQL),
     (J.user_retention, J.USER_RETENTION_SQL),
     (J.action_path_flow, J.ACTION_PATH_FLOW_SQL),
+    (J.purchase_steps, J.PURCHASE_STEPS_SQL),
 ]
 
 
