@@ -58,3 +58,11 @@ def test_clicks_are_saved_chunk_by_chunk(job):
     assert taken == [3] and job.history.items == [[(3, 6, "/3", 30), (3, 7, None, 31)]]
     list(out)
     assert [len(some) for some in job.history.items] == [2, 2, 2]
+
+
+def test_clicks_come_out_chunk_by_chunk(job):
+    first = list(job.handleInputRows(("a",), chunks([]), None))
+    assert [out["seq"].tolist() for out in first] == [[6, 7], [4, 5], [2, 3]]
+    assert (job.count.value, job.reduced.value) == ((6,), ("/1", True, 31))
+    later = list(job.handleInputRows(("a",), chunks([]), None))
+    assert all((out["counted"] == 6).all() and (out["first_url"] == "/1").all() for out in later)
