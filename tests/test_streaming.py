@@ -302,3 +302,10 @@ def test_a_silent_feed_keeps_its_watermark(spark, tmp_path):
         J.run_union_watermark(spark, source, out, max_files=1)
     found = read_batches(spark, f"{out}/table").orderBy("seq").select("union_wm_ms")
     assert [row[0] for row in found.collect()] == [None, None, 299, 299, 699]
+
+
+def test_seen_ids_are_kept_by_an_aggregation(spark, small_dir, tmp_path):
+    """One pass of a built-in operator, instead of two calls from Python for each id."""
+    _, out = run_in_parts(spark, small_dir, "page_views", ARRIVAL, J.run_dedupe_views, tmp_path)
+    kept = spark.read.format("state-metadata").load(f"{out}/checkpoint").select("operatorName").distinct().collect()
+    assert [row.operatorName for row in kept] == ["stateStoreSave"]
