@@ -309,3 +309,18 @@ def test_seen_ids_are_kept_by_an_aggregation(spark, small_dir, tmp_path):
     _, out = run_in_parts(spark, small_dir, "page_views", ARRIVAL, J.run_dedupe_views, tmp_path)
     kept = spark.read.format("state-metadata").load(f"{out}/checkpoint").select("operatorName").distinct().collect()
     assert [row.operatorName for row in kept] == ["stateStoreSave"]
+
+
+def test_pattern_match_keeps_the_last_action_of_each_user(spark, tmp_path):
+    """The actions are made up: a copy of the last one and its successor come after a restart."""
+    source, out = f"{tmp_path}/source", f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
+    rules = [(1, 0, "basket", "purchase", "")]
+    schema = "rule_id bigint, valid_from_ms bigint, action1 string, action2 string, note string"
+    spark.createDataFrame(rules, schema).write.parquet(f"{tmp_path}/behavior_rules.parquet")
+    basket = (2, "u", "basket", 20, None)
+    for i, rows in enumerate([[(1, "u", "signin", 10, None), basket], [basket, (3, "u", "purchase", 30, None)]]):
+        columns = "action_seq bigint, user_id string, action string, ts_ms bigint, device string"
+        spark.createDataFrame(rows, columns).write.parquet(f"{source}/user_actions-{i}.parquet")
+        J.run_pattern_match(spark, source, str(tmp_path), out, trigger_s=None)
+    assert [tuple(r) for r in read_batches(spark, f"{out}/matches").collect()] == [("u", 3, 2, 1, "basket", "purchase")]
+    assert [r.last.action for r in read_latest_batch(spark, f"{out}/checkpoint-users").collect()] == ["purchase"]
