@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickflow.plans.timers import periodic_user_pv
+from clickflow.streaming.jobs import stream_periodic_user_pv
 
 
 @pytest.fixture
@@ -27,3 +28,7 @@ def written(ticks, folder) -> int:
 
 def test_ticks_take_little_room(spark, clicks, tmp_path):
     assert written(periodic_user_pv(spark, clicks), tmp_path) < 200_000
+
+
+def test_ticks_of_a_stream_take_little_room(spark, clicks, tmp_path):
+    assert written(stream_periodic_user_pv(spark, clicks), tmp_path) < 200_000
