@@ -31,8 +31,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """State in RocksDB: needed by transformWithState, and spills beyond memory."""
+    """State in RocksDB: needed by transformWithState, and spills beyond memory.
+
+    Rows are not counted, as that reads the old value before each write; a
+    query's progress then reports no total number of state rows.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def drain(writer: DataStreamWriter, timeout_s: float | None = None) -> None:

@@ -1,4 +1,4 @@
-"""A user with a large share of the clicks needs no more memory than any other."""
+"""Streaming state: a busy user needs no more memory than any other, and writes cost no reads."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from clickflow.streaming.processors import KeyedStateTrace
+from clickflow.streaming.runner import use_rocksdb_state
 
 
 class Kept:
@@ -66,3 +67,8 @@ def test_clicks_come_out_chunk_by_chunk(job):
     assert (job.count.value, job.reduced.value) == ((6,), ("/1", True, 31))
     later = list(job.handleInputRows(("a",), chunks([]), None))
     assert all((out["counted"] == 6).all() and (out["first_url"] == "/1").all() for out in later)
+
+
+def test_writing_state_does_not_read_the_old_value(spark):
+    use_rocksdb_state(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
