@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.common import settled, table
@@ -26,7 +26,7 @@ from clickflow.session import ship_package
 #: A size class lists subsets if its smallest sets have fewer than so many; beyond, inverted lists cost less.
 MOST_SUBSETS = 64
 #: Sets in one tile of a comparison.
-TILE = 512
+TILE = 256
 #: Shingles that a comparison holds at once.
 COLUMNS = 8_192
 
@@ -130,8 +130,10 @@ def linked(sets: list[np.ndarray], split: int, percent: int) -> np.ndarray:
     sizes = np.array([len(s) for s in sets], np.int64)
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    number = np.cumsum(count > 1) - 1
-    keep = (count > 1)[column]
+    before = np.bincount(column[owner < split], minlength=len(count))
+    useful = (before > 0) & (before < count) if split else count > 1
+    number = np.cumsum(useful) - 1
+    keep = useful[column]
     owner, column = owner[keep], number[column[keep]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
@@ -157,6 +159,36 @@ def linked(sets: list[np.ndarray], split: int, percent: int) -> np.ndarray:
         label = new
 
 
+def meetings(listed: DataFrame, size: int) -> DataFrame:
+    """Deal sets into tiles, and list each set under every pair of tiles in which it meets one that shares a key.
+
+    ``listed`` has a row for each ``doc_id`` and ``key``, ``size`` is the number of
+    sets. Sets go into the same tile as the one that they share most keys with, so
+    few pairs of tiles meet. Sets that are only connected through others never meet.
+    """
+    # Of keys that the same sets have, one is enough.
+    holders = F.bit_xor(F.xxhash64("doc_id")).alias("holders")
+    lists = listed.groupBy("key").agg(F.count("*").alias("held"), F.min("doc_id").alias("hub"), holders)
+    lists = lists.filter("held > 1").groupBy("held", "hub", "holders").agg(F.min("key").alias("key"), F.count("*").alias("keys"))
+    shared = settled(listed.join(lists.select("key", "hub", "keys"), "key"), "shared-keys")
+
+    hubs = shared.groupBy("doc_id", "hub").agg(F.sum("keys").alias("keys"))
+    near = hubs.groupBy("doc_id").agg(F.min(F.struct(-F.col("keys"), "hub"))["hub"].alias("hub"))
+    around = near.groupBy("hub").agg(F.count("*").alias("around"))
+    # Small neighbourhoods share a tile, large ones fill several.
+    slices = F.ceil(F.col("around") / TILE)
+    own = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), slices))
+    tile = F.when(F.col("around") > TILE // 4, own).otherwise(F.pmod(F.xxhash64("hub"), F.lit(size // TILE + 1)))
+    placed = shared.select("doc_id", "key").join(near.join(around, "hub").select("doc_id", tile.alias("tile")), "doc_id")
+    met = placed.groupBy("key").agg(F.collect_set("tile").alias("tiles"))
+    return (
+        placed.join(met, "key")
+        .select(F.col("doc_id").alias("node"), "tile", F.explode("tiles").alias("other"))
+        .distinct()
+        .select("node", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_bytes: int = PART_BYTES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -233,20 +265,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_byt
         grouped.cogroup(told.groupBy("part")).applyInArrow(candidates, "doc_id long, keys array<long>, shingles binary"),
         "candidate-sets",
     )
-    listed = found.select("doc_id", F.explode("keys").alias("key"))
-    hubs = listed.groupBy("key").agg(F.min("doc_id").alias("hub"))
-    together = components(listed.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-
-    # A cluster of candidates is cut into tiles, and each pair of tiles is a task, so its size has no limit.
-    order = Window.partitionBy("component").orderBy("node")
-    tiled = together.withColumn("tile", F.floor((F.row_number().over(order) - 1) / TILE).cast("int"))
-    last = tiled.groupBy("component").agg(F.max("tile").alias("last"))
-    pair = lambda other: F.struct(F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high"))
-    tasks = (
-        tiled.join(last, "component")
-        .withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0), F.col("last")), pair)))
-        .join(found.select(F.col("doc_id").alias("node"), "shingles"), "node")
-        .select("component", "pair.low", "pair.high", "tile", "node", "shingles")
+    tasks = meetings(found.select("doc_id", F.explode("keys").alias("key")), found.count()).join(
+        found.select(F.col("doc_id").alias("node"), "shingles"), "node"
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -258,7 +278,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_byt
         moved = label != np.arange(len(label))
         return pa.table({"a": nodes[moved], "b": nodes[label[moved]]})
 
-    links = components(tasks.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long"))
+    links = components(tasks.groupBy("low", "high").applyInArrow(compare, "a long, b long"))
     groups = firsts_by_set.select("set_a", "set_b", F.col("first.doc_id").alias("node")).join(links, "node", "left")
     least = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     missing = F.lit(int(np.iinfo(np.int64).min))
