@@ -39,6 +39,10 @@ BUCKET = "_bucket"
 # (one row per bucket). Beyond it buckets just grow larger.
 MAX_BUCKETS = 100_000
 
+# Rows that one task sorts, several times if scans follow each other. Left to itself, adaptive
+# execution merges partitions until there are about as many as cores, whatever the number of rows.
+ROWS_PER_TASK = 300_000
+
 UNBOUNDED = Window.unboundedPreceding
 CURRENT = Window.currentRow
 
@@ -55,22 +59,36 @@ def with_arrival_bucket(
     ``order_value`` run when the plan is built, a row count and approximate
     quantiles, so buckets hold about equally many rows however the values are
     spread. Equal ``order_value`` always share a bucket, which keeps ties
-    together; nulls share the first one.
+    together; nulls share the first one. The column's metadata keeps the row
+    count for :func:`spread`.
     """
     spark = df.sparkSession
     target = target_rows or rows_per_bucket(spark)
     fewest = fewest or min_buckets(spark)
     value = (F.col(order_value) if isinstance(order_value, str) else order_value).cast("double")
     n = df.select(value.alias("_v")).agg(F.count("_v")).first()[0]
+    counted = {"rows": n}
     buckets = min(MAX_BUCKETS, max(fewest, -(-n // target)), max(n, 1))
     if buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0).cast("bigint"))
+        return df.withColumn(BUCKET, F.lit(0).cast("bigint").alias(BUCKET, metadata=counted))
     shares = [i / buckets for i in range(1, buckets)]
     limits = df.select(value.alias("_v")).agg(F.percentile_approx("_v", shares, 20 * buckets)).first()[0]
     splits = [float("-inf"), *sorted(set(limits)), float("inf")]
     filled = df.withColumn("_v", F.coalesce(value, F.lit(float("-inf"))))
     dealt = Bucketizer(splits=splits, inputCol="_v", outputCol="_at").transform(filled)
-    return dealt.withColumn(BUCKET, F.col("_at").cast("bigint")).drop("_v", "_at")
+    return dealt.withColumn(BUCKET, F.col("_at").cast("bigint").alias(BUCKET, metadata=counted)).drop("_v", "_at")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` by ``keys`` and bucket over so many tasks that none sorts much more than ``ROWS_PER_TASK``.
+
+    Few rows stay as they are, and so do those that an earlier scan has dealt by the same keys.
+    """
+    known = rows.schema[BUCKET].metadata
+    tasks = -(-known.get("rows", 0) // ROWS_PER_TASK)
+    if tasks <= 1 or known.get("dealt_by") == list(keys):
+        return rows
+    return rows.withMetadata(BUCKET, {**known, "dealt_by": list(keys)}).repartition(tasks, *keys, BUCKET)
 
 
 @dataclass(frozen=True)
@@ -121,7 +139,7 @@ def scan(
     )
     if not keys:
         carried = F.broadcast(carried)
-    joined = rows.join(carried, on=[*keys, BUCKET], how="left")
+    joined = spread(rows, keys).join(carried, on=[*keys, BUCKET], how="left")
     local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     return joined.select(
         *rows.columns,
