@@ -5,7 +5,9 @@ the bound grows with their size. Small sets, whose bound is 0 or 1, list every
 subset with that many shingles left out: similar sets share one. Large sets are
 dealt by hash into more groups than can differ, and each group enters an
 inverted list: similar sets share several lists. Which way a size class goes is decided
-by the number of its subsets. Sets that share anything are compared in full.
+by the number of its subsets. Sets that share anything are compared in full, but
+those in a long list only with its most central set, and with others that differ
+from that one in the same shingles.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from clickflow.llm.common import settled, table
 from clickflow.llm.components import components
 from clickflow.llm.parts import (
-    ASKED, PART_BYTES, answered, distinct, flags, in_other_parts, in_parts, mixed, packed, text_bytes, windows,
+    ASKED, PART_BYTES, among, answered, distinct, flags, in_other_parts, in_parts, mixed, packed, text_bytes, windows,
 )
 from clickflow.llm.passages import word_bounds, word_hashes
 from clickflow.session import ship_package
@@ -159,6 +161,78 @@ def linked(sets: list[np.ndarray], split: int, percent: int) -> np.ndarray:
         label = new
 
 
+def differences(members: np.ndarray, leader: np.ndarray, percent: int) -> tuple[bool, np.ndarray, np.ndarray, bool]:
+    """Whether a set is similar to ``leader``, and by which shingles it finds the similar sets that are not.
+
+    These are shingles that only the set has, and shingles that only the leader has;
+    the last value says whether the latter also matter to sets that list them all.
+
+    Let ``x`` be a set that is not similar to the leader, and ``y`` one that is
+    similar to ``x``. Without a common shingle outside the leader, ``x`` would be
+    at least as similar to the leader as to ``y``, unless both lack more of the
+    leader's shingles than ``y`` has others. So ``y`` may leave out that many.
+    Sets far from the leader have several others in common and may leave out all but one.
+    """
+    known = among(members, leader)
+    own, shared = members[~known], int(known.sum())
+    similar = 100 * shared >= percent * (len(own) + len(leader))
+    common = -(-percent * len(members) // 100) - shared
+    if common > 0:
+        return similar, own[: len(own) - common + 1], leader[:0], False
+    lacking = leader[~among(leader, members)]
+    shorter = len(lacking) > len(own)
+    return similar, own, lacking[: max(0, len(lacking) - len(own))] if similar else lacking, shorter
+
+
+def around_leaders(listed: DataFrame, sets: DataFrame, percent: int, longest: int = TILE) -> tuple[DataFrame, DataFrame | None]:
+    """Replace the keys that more than ``longest`` sets have; also return links ``a``, ``b`` found on the way.
+
+    All sets with such a key are compared with one of them, the leader, which has
+    the most company. Those similar to it are linked. Any other similar
+    pair shares one of the :func:`differences` from the leader, which become the
+    new keys. So many near copies of a text cost as many comparisons, not all pairs.
+    """
+    crowds = settled(listed.groupBy("key").agg(F.count("*").alias("held")).filter(F.col("held") > longest), "long-lists")
+    if crowds.isEmpty():
+        return listed, None
+    crowded = settled(listed.join(crowds, "key"), "crowded-keys")
+    company = crowded.groupBy("doc_id").agg(F.sum("held").alias("company"))
+    leaders = crowded.join(company, "doc_id").groupBy("key").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("leader"))
+    led = crowded.join(leaders, "key").select("leader", "doc_id").filter("leader <> doc_id").distinct()
+    slices = F.ceil(F.col("followers") / TILE)
+    sizes = led.groupBy("leader").agg(F.count("*").alias("followers")).select("leader", slices.alias("slices"))
+    dealt = led.join(sizes, "leader").select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice"))
+    # The leader is in each slice.
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")
+    dealt = dealt.union(sizes.select("leader", F.col("leader").alias("doc_id"), each))
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        leader = key[0].as_py()
+        rows = sorted(zip(table.column("doc_id").to_pylist(), table.column("shingles").to_pylist()))
+        first = np.frombuffer(next(s for i, s in rows if i == leader), np.uint64)
+        salt = mixed(np.array([leader], np.int64).view(np.uint64) + np.uint64(17))
+        found = []
+        for i, s in rows:
+            similar, own, lacking, shorter = differences(np.frombuffer(s, np.uint64), first, percent)
+            keys = [mixed(own + salt).view(np.int64), mixed(lacking + mixed(salt)).view(np.int64)]
+            found.append((i, leader, similar, *keys, shorter))
+        kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.bool_())
+        names = ["a", "b", "similar", "own", "lacking", "shorter"]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=names)
+
+    schema = "a long, b long, similar boolean, own array<long>, lacking array<long>, shorter boolean"
+    compared = settled(dealt.join(sets, "doc_id").groupBy("leader", "slice").applyInArrow(compare, schema), "compared-with-leaders")
+    rows = compared.select(F.col("a").alias("doc_id"), "similar", "own", "lacking", "shorter")
+    own = rows.select("doc_id", F.explode("own").alias("key"), "similar", F.lit(True).alias("matters"))
+    lacking = rows.select("doc_id", F.explode("lacking").alias("key"), "similar", F.col("shorter").alias("matters"))
+    keys = own.union(lacking)
+    # Sets that are all similar to the leader are linked already.
+    needed = keys.groupBy("key").agg(F.bool_or("matters").alias("matters"), F.bool_and("similar").alias("done"))
+    keys = keys.join(needed.filter("matters and not done").select("key"), "key").select("doc_id", "key").distinct()
+    others = listed.join(crowds, "key", "left_anti").select("doc_id", "key")
+    return others.union(keys), compared.filter("similar").select("a", "b")
+
+
 def meetings(listed: DataFrame, size: int) -> DataFrame:
     """Deal sets into tiles, and list each set under every pair of tiles in which it meets one that shares a key.
 
@@ -265,9 +339,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_byt
         grouped.cogroup(told.groupBy("part")).applyInArrow(candidates, "doc_id long, keys array<long>, shingles binary"),
         "candidate-sets",
     )
-    tasks = meetings(found.select("doc_id", F.explode("keys").alias("key")), found.count()).join(
-        found.select(F.col("doc_id").alias("node"), "shingles"), "node"
-    )
+    sets = found.select("doc_id", "shingles")
+    listed, near = around_leaders(found.select("doc_id", F.explode("keys").alias("key")), sets, percent)
+    tasks = meetings(listed, found.count()).join(sets.withColumnRenamed("doc_id", "node"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("tile", "ascending"), ("node", "ascending")])
@@ -278,7 +352,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_byt
         moved = label != np.arange(len(label))
         return pa.table({"a": nodes[moved], "b": nodes[label[moved]]})
 
-    links = components(tasks.groupBy("low", "high").applyInArrow(compare, "a long, b long"))
+    links = tasks.groupBy("low", "high").applyInArrow(compare, "a long, b long")
+    links = components(links.union(near) if near else links)
     groups = firsts_by_set.select("set_a", "set_b", F.col("first.doc_id").alias("node")).join(links, "node", "left")
     least = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     missing = F.lit(int(np.iinfo(np.int64).min))
