@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.time import MS_PER_DAY
+from clickflow.operators.prefix import ROWS_PER_TASK
 from clickflow.operators.profile import ProfileTable, batch_profile
 from clickflow.session import run_dir
 from clickflow.sources.tables import read_table
@@ -29,9 +30,13 @@ SELECT seq, event_uid, user_name, url, ts_ms, recv_ms, stream FROM (
 def first_deliveries(views: DataFrame) -> DataFrame:
     """The first delivery (by recv_ms, then seq) of each client event id.
 
-    A minimum over (recv_ms, seq, row) per event_uid: a partial aggregation,
-    so redeliveries in one task collapse before the shuffle.
+    A minimum over (recv_ms, seq, row) per event_uid. Rows hold text, so each
+    task sorts what it has. Redeliveries are few, and a file that compresses well
+    may hold millions of rows, so larger tables are dealt over more tasks first.
     """
+    tasks = -(-views.count() // ROWS_PER_TASK)
+    if tasks > 1:
+        views = views.select(*VIEW_COLUMNS).repartition(tasks, "event_uid")
     rest = [c for c in VIEW_COLUMNS if c not in ("recv_ms", "seq", "event_uid")]
     first = views.groupBy("event_uid").agg(F.min(F.struct("recv_ms", "seq", *rest)).alias("_f"))
     return first.select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import prefix
 from clickflow.operators.running import keyed
+from clickflow.plans import profiles
 from clickflow.plans.journeys import sessions
 from clickflow.plans.words import running_word_count
 
@@ -28,3 +29,14 @@ def test_scans_by_the_same_key_deal_rows_once(spark, monkeypatch):
     assert prefix.spread(once, ["user_name"]) is once
     assert twice.filter("n <> m").count() == 0
     assert sessions(views).agg(F.sum("views")).first()[0] == 1_000
+
+
+def test_redeliveries_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "ROWS_PER_TASK", 100)
+    views = spark.range(2_000, numPartitions=1).selectExpr(
+        "id AS seq", "concat('e', id % 1900) AS event_uid", "'u' AS user_name", "'/' AS url", "id AS ts_ms", "id AS recv_ms", "'a' AS stream"
+    )
+    first = profiles.first_deliveries(views)
+    held = [r["count"] for r in first.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 1_900 and len(held) == 20 and max(held) < 200
+    assert first.filter("seq >= 1900").isEmpty()
