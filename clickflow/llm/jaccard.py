@@ -198,7 +198,15 @@ def around_leaders(listed: DataFrame, sets: DataFrame, percent: int, longest: in
     crowded = settled(listed.join(crowds, "key"), "crowded-keys")
     company = crowded.groupBy("doc_id").agg(F.sum("held").alias("company"))
     leaders = crowded.join(company, "doc_id").groupBy("key").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("leader"))
-    led = crowded.join(leaders, "key").select("leader", "doc_id").filter("leader <> doc_id").distinct()
+    led = settled(crowded.join(leaders, "key").select("leader", "doc_id").distinct(), "led-sets")
+    # Near copies also share shorter lists. If most sets of a list have one leader, the others get it too.
+    others = listed.join(crowds, "key", "left_anti")
+    most = F.max(F.struct("led", "leader")).alias("most")
+    most = others.join(led, "doc_id").groupBy("key", "leader").agg(F.count("*").alias("led")).groupBy("key").agg(most)
+    held = others.groupBy("key").agg(F.count("*").alias("held")).filter("held > 1")
+    covered = settled(most.join(held, "key").filter("2 * most.led > held").select("key", "most.leader"), "led-keys")
+    others = others.join(covered, "key", "left_anti").select("doc_id", "key")
+    led = led.union(listed.join(covered, "key").select("leader", "doc_id")).filter("leader <> doc_id").distinct()
     slices = F.ceil(F.col("followers") / TILE)
     sizes = led.groupBy("leader").agg(F.count("*").alias("followers")).select("leader", slices.alias("slices"))
     dealt = led.join(sizes, "leader").select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice"))
@@ -229,7 +237,6 @@ def around_leaders(listed: DataFrame, sets: DataFrame, percent: int, longest: in
     # Sets that are all similar to the leader are linked already.
     needed = keys.groupBy("key").agg(F.bool_or("matters").alias("matters"), F.bool_and("similar").alias("done"))
     keys = keys.join(needed.filter("matters and not done").select("key"), "key").select("doc_id", "key").distinct()
-    others = listed.join(crowds, "key", "left_anti").select("doc_id", "key")
     return others.union(keys), compared.filter("similar").select("a", "b")
 
 

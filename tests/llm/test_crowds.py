@@ -49,3 +49,22 @@ def test_a_crowd_keeps_its_links_without_a_list_of_all(spark, percent):
                 assert after[i] & after[j], (i, j)
     pairs = [sum(n * n for n in Counter(k for keys in lists for k in keys).values()) for lists in (before, after)]
     assert len(near) > COPIES / 3 and pairs[1] < pairs[0] / 4, pairs
+
+
+def test_near_copies_do_not_meet_through_shorter_lists(spark):
+    sets = crowd(np.random.default_rng(3))
+    # All have one key, and each twenty of them another; a set outside the crowd has one of the shorter lists' keys.
+    pairs = [(i, key) for i in range(COPIES) for key in (-1, i // 20)] + [(COPIES, 0)]
+    table = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "doc_id long, shingles binary")
+    listed = spark.createDataFrame(pairs, "doc_id long, key long")
+    keys, links = jaccard.around_leaders(listed, table, 80, longest=50)
+    assert keys.filter(F.col("key").between(-1, COPIES)).isEmpty()
+    leader = links.first().b
+    near = {row.a for row in links.collect()} | {leader}
+    after = [set() for _ in sets]
+    for row in keys.collect():
+        after[row.doc_id].add(row.key)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if not {i, j} <= near and similar(a, b, 80):
+                assert after[i] & after[j], (i, j)
